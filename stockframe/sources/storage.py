@@ -34,10 +34,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Small text file content, or None when the file does not exist."""
-    if not exists(spark, path):
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
