@@ -67,3 +67,33 @@ def test_lead_time_beats_supplier_median(spark, sf001):
     test_pdf = predicted.assign(key=predicted["supplier_code"].fillna("<null>"))
     baseline = test_pdf["key"].map(medians).fillna(train_pdf["lead_days"].median())
     assert model_mae <= (baseline - test_pdf["lead_days"]).abs().mean()
+
+
+def test_demand_forecast_beats_three_month_mean_on_holdout(spark, sf001):
+    from stockframe.models import demand
+    from stockframe.plans.datasets import sales_monthly
+    from stockframe.functions.channels import channel_group
+
+    held_out = demand.demand_forecast(spark, sf001, today="2025-07-28")
+    assert held_out.where("forecast_qty < 0").count() == 0
+    actual = (
+        sales_monthly(spark, sf001)
+        .groupBy("sku", channel_group("channel").alias("channel_group"), "month")
+        .agg(F.sum("qty").alias("actual"))
+    )
+    pairs = held_out.select("sku", "channel_group").distinct()
+    months = held_out.select("month").distinct()
+    grid = pairs.crossJoin(months)  # test-only grid of a few hundred pairs x 3 months
+    scored = grid.join(held_out, ["sku", "channel_group", "month"], "left").join(
+        actual, ["sku", "channel_group", "month"], "left"
+    ).fillna(0.0, ["actual", "forecast_qty"])
+    base = (
+        actual.where(F.col("month").between("2025-04-01", "2025-06-01"))
+        .groupBy("sku", "channel_group")
+        .agg((F.sum("actual") / 3).alias("baseline"))
+    )
+    scored = scored.join(base, ["sku", "channel_group"], "left").fillna(0.0, ["baseline"]).toPandas()
+    total = scored["actual"].abs().sum()
+    model = (scored["forecast_qty"] - scored["actual"]).abs().sum() / total
+    naive = (scored["baseline"] - scored["actual"]).abs().sum() / total
+    assert model <= naive
