@@ -90,3 +90,26 @@ def cost_of_first_units(points: DataFrame, layers: DataFrame) -> DataFrame:
         F.col("_at.cost_before") + (F.col("_key") - F.col("_at.before")) * F.col("_at.unit_cost")
     )
     return located.select("sku", F.col("_key").alias("units"), cost.cast("decimal(38,2)").alias("cost")).distinct()
+
+
+def first_reaching(points: DataFrame, targets: DataFrame, value: str) -> DataFrame:
+    """For each target (sku, target_key, ...) the earliest ``value`` among
+    points (sku, point_key, value) whose key reaches the target's key.
+
+    Points must be ordered the same way by key and by ``value`` (for
+    example consumption, which never decreases over months). Implemented as
+    one sorted merge per SKU: no target is paired with more than the point
+    it needs.
+    """
+    marks = targets.select("*", F.col("target_key").alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast(points.schema[value].dataType).alias("_value")).unionByName(
+        points.select(
+            "sku",
+            F.col("point_key").alias("_key"),
+            F.lit(1).alias("_kind"),
+            F.col(value).alias("_value"),
+        ),
+        allowMissingColumns=True,
+    )
+    ahead = Window.partitionBy("sku").orderBy("_key", "_kind", "_value").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    found = marks.withColumn("reached", F.first("_value", ignorenulls=True).over(ahead))
+    return found.where(F.col("_kind") == 0).drop("_key", "_kind", "_value")
