@@ -39,16 +39,17 @@ def fifo_cost_of_goods(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> D
     the lines counted as sales. Costs are exact decimals turned into DOUBLE
     only at the end.
     """
-    sales = _sale_lines(spark, root, today)
     layers = _receipt_layers(spark, root, today)
-    day_sales = sales.groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
+    # Sale lines are reduced to one row per SKU and day once; everything
+    # below (consumption and monthly totals) reads that small aggregate.
+    day_sales = _sale_lines(spark, root, today).groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
     day_layers = layers.groupBy("sku", F.col("received_on").alias("day")).agg(F.sum("qty").alias("qty"))
     consumed = consumed_units(day_sales, day_layers).withColumn("month", F.trunc("day", "month"))
     months = (
         consumed.groupBy("sku", "month")
         .agg(F.max("consumed").alias("_end"))
         .join(
-            sales.groupBy("sku", F.trunc("day", "month").alias("month")).agg(F.sum("qty").cast("bigint").alias("_sold")),
+            day_sales.groupBy("sku", F.trunc("day", "month").alias("month")).agg(F.sum("qty").cast("bigint").alias("_sold")),
             ["sku", "month"],
         )
     )

@@ -3,6 +3,10 @@
 -- before :today's month, months without movement carrying the balance.
 -- Reads the views sales and purchase (the statements of 1.sales.sql and
 -- 3.purchase.sql for the same :today). Negative stock is kept.
+--
+-- Each month with movement holds the running balance and spans the months
+-- up to the next movement (or the last complete month), so the movements
+-- are aggregated once and expanded without a self-join.
 WITH movement AS (
   SELECT sku, month, qty AS delta FROM purchase
   UNION ALL
@@ -14,24 +18,22 @@ monthly AS (
   WHERE month < trunc(:today, 'MM')
   GROUP BY sku, month
 ),
-first_movement AS (
-  SELECT sku, min(month) AS first_month
-  FROM monthly
-  GROUP BY sku
-),
-calendar AS (
+balances AS (
   SELECT
     sku,
-    explode(sequence(first_month, add_months(trunc(:today, 'MM'), -1), INTERVAL 1 MONTH)) AS month
-  FROM first_movement
+    month AS first_month,
+    coalesce(
+      add_months(lead(month) OVER (PARTITION BY sku ORDER BY month), -1),
+      add_months(trunc(:today, 'MM'), -1)
+    ) AS last_month,
+    sum(delta) OVER (
+      PARTITION BY sku ORDER BY month
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+    ) AS on_hand
+  FROM monthly
 )
 SELECT
-  c.sku,
-  c.month,
-  CAST(sum(coalesce(m.delta, 0D)) OVER (
-    PARTITION BY c.sku ORDER BY c.month
-    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
-  ) AS DOUBLE) AS on_hand
-FROM calendar c
-LEFT JOIN monthly m
-  ON c.sku = m.sku AND c.month = m.month
+  sku,
+  explode(sequence(first_month, last_month, INTERVAL 1 MONTH)) AS month,
+  CAST(on_hand AS DOUBLE) AS on_hand
+FROM balances
