@@ -57,6 +57,36 @@ def current_purchase_orders(purchase_orders: DataFrame) -> DataFrame:
     return latest_version(purchase_orders, ["po_line_id"], ["updated_at"])
 
 
+CURRENT_TABLES = {
+    "order_lines_current": ("order_lines", current_order_lines),
+    "purchase_orders_current": ("purchase_orders", current_purchase_orders),
+}
+
+
+def materialize_current(spark: SparkSession, root: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """Write the current-state feeds once and return them as tables.
+
+    Several datasets read the current order lines (sales, revenue and the
+    stock statement); writing them once below ``folder`` (a fresh folder
+    under ``spark.checkpoint.dir`` by default) replaces one de-duplication
+    shuffle per dataset by a single one. A folder that already holds a
+    committed write is reused.
+    """
+    from stockframe.session import scratch_path
+    from stockframe.sources import storage
+    from stockframe.sources.tables import read_table
+
+    base = (folder or scratch_path(spark, "current")).rstrip("/")
+    tables = {}
+    for name, (feed, build) in CURRENT_TABLES.items():
+        path = f"{base}/{name}"
+        df = build(read_table(spark, root, feed))
+        if not storage.is_complete(spark, path):
+            df.write.mode("overwrite").parquet(path)
+        tables[name] = spark.read.schema(df.schema).parquet(path)
+    return tables
+
+
 def register_sources(spark: SparkSession, root: str, current_tables: dict | None = None) -> None:
     """Register the views the dataset statements read.
 
@@ -120,9 +150,15 @@ def transfer_monthly(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Dat
     return build_dataset(spark, root, "transfer", today)
 
 
-def build_datasets(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> dict[str, DataFrame]:
-    """All six datasets for one as-of date, keyed by dataset name."""
-    register_sources(spark, root)
+def build_datasets(
+    spark: SparkSession, root: str, today=DEFAULT_TODAY, materialize: bool = False
+) -> dict[str, DataFrame]:
+    """All six datasets for one as-of date, keyed by dataset name.
+
+    With ``materialize`` the current-state feeds are written once first
+    (see ``materialize_current``), for callers that run several datasets.
+    """
+    register_sources(spark, root, materialize_current(spark, root) if materialize else None)
     return {name: run_dataset(spark, name, today) for name in DATASET_FILES}
 
 
@@ -132,7 +168,7 @@ def load_datasets(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFr
     ``value`` is each dataset's measure (its last column); channel and region
     columns are not carried, so rows of one dataset may share sku and month.
     """
-    frames = build_datasets(spark, root, today)
+    frames = build_datasets(spark, root, today, materialize=True)
     stacked = None
     for name, df in frames.items():
         part = df.select(

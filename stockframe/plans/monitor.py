@@ -21,21 +21,18 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stockframe import DEFAULT_TODAY
 from stockframe.plans.datasets import (
     DATASET_FILES,
     as_date,
-    current_order_lines,
-    current_purchase_orders,
+    materialize_current,
     register_sources,
     run_dataset,
 )
 from stockframe.session import scratch_path
 from stockframe.sources import storage
-from stockframe.sources.tables import read_table
 
 REPORT_SCHEMA = "dataset STRING, source_file STRING, n_rows BIGINT, n_cols INT"
 
@@ -61,21 +58,6 @@ def completed_record(spark: SparkSession, output_root: str, name: str) -> dict |
     return record if storage.is_complete(spark, record["path"]) else None
 
 
-def _materialised_current(spark: SparkSession, root: str, output_root: str, today: str) -> dict:
-    """Write (or reuse) the current-state feeds for this run."""
-    tables = {}
-    for name, build, feed in (
-        ("order_lines_current", current_order_lines, "order_lines"),
-        ("purchase_orders_current", current_purchase_orders, "purchase_orders"),
-    ):
-        path = f"{output_root}/_current/{today}/{name}"
-        df = build(read_table(spark, root, feed))
-        if not storage.is_complete(spark, path):
-            df.write.mode("overwrite").parquet(path)
-        tables[name] = spark.read.schema(df.schema).parquet(path)
-    return tables
-
-
 def run_monitor(
     spark: SparkSession,
     root: str,
@@ -91,7 +73,7 @@ def run_monitor(
     """
     day = as_date(today).isoformat()
     output_root = (output_root or scratch_path(spark, "inventory_monitor")).rstrip("/")
-    register_sources(spark, root, _materialised_current(spark, root, output_root, day))
+    register_sources(spark, root, materialize_current(spark, root, f"{output_root}/_current/{day}"))
     rows = []
     for name in [n for n in DATASET_FILES if n in datasets]:
         record = completed_record(spark, output_root, name)
@@ -109,18 +91,18 @@ def run_monitor(
 
 def _write_dataset(spark: SparkSession, output_root: str, name: str, day: str) -> dict:
     df = run_dataset(spark, name, day)
-    observation = Observation(f"{name}_rows")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
-    path = storage.write_version(counted, f"{output_root}/{name}")
+    path = storage.write_version(df, f"{output_root}/{name}")
+    written = spark.read.schema(df.schema).parquet(path)
+    # Counting a committed Parquet table reads row-group metadata only.
     record = {
         "today": day,
-        "n_rows": int(observation.get["n_rows"]),
+        "n_rows": written.count(),
         "n_cols": len(df.columns),
         "path": path,
         "source_file": DATASET_FILES[name],
     }
     storage.write_text(spark, _record_path(output_root, name), json.dumps(record))
-    spark.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
+    written.createOrReplaceTempView(name)
     return record
 
 
