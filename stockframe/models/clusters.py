@@ -42,7 +42,7 @@ def sku_demand_clusters(
     vectors = vectors.cache()
     best = None
     for run in range(runs):
-        model = KMeans(k=k, seed=seed + run, maxIter=50, tol=1e-6, initMode="k-means||").fit(vectors)
+        model = KMeans(k=k, seed=seed + run, maxIter=40, tol=1e-6, initMode="k-means||").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

@@ -56,7 +56,7 @@ def return_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
