@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
-from stockframe.plans.calendar import add_months, month_index, reference_month
+from stockframe.plans.calendar import add_months, month_index, last_complete_month
 from stockframe.plans.datasets import sales_monthly
 from stockframe.plans.sales_reports import units_by_sku_month
 
@@ -18,7 +18,7 @@ SHARE_COLUMNS = [f"share_{i:02d}" for i in range(12)]
 def seasonal_profiles(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Per SKU with units above 0 in the last twelve complete months, the
     twelve monthly shares of those units in calendar order."""
-    last = reference_month(today)
+    last = last_complete_month(today)
     first = add_months(last, -11)
     units = (
         units_by_sku_month(sales_monthly(spark, root, today))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.operators.fifo import consumed_units, first_reaching
-from stockframe.plans.calendar import reference_month
+from stockframe.plans.calendar import last_complete_month
 from stockframe.plans.costing import _receipt_layers, _sale_lines
 
 # Age bands in days since receipt at the month end: (label, upper bound).
@@ -36,7 +36,7 @@ def _band(days):
 def inventory_aging(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """(sku, month, age_band, qty): FIFO-held units at each month end through
     the last complete month, by age band of their receipt date."""
-    last = reference_month(today)
+    last = last_complete_month(today)
     sales = _sale_lines(spark, root, today)
     layers = _receipt_layers(spark, root, today)
     day_sales = sales.groupBy("sku", "day").agg(F.sum("qty").alias("qty"))

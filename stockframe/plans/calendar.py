@@ -21,7 +21,7 @@ def add_months(month: dt.date, n: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
-def reference_month(today) -> dt.date:
+def last_complete_month(today) -> dt.date:
     """The last complete month: the month before ``today``'s month."""
     return add_months(month_of(today), -1)
 

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.plans import checks as _c
-from stockframe.plans.calendar import month_index, month_of, reference_month
+from stockframe.plans.calendar import month_index, month_of, last_complete_month
 from stockframe.plans.datasets import sales_monthly
 from stockframe.plans.sales_reports import units_by_sku_month
 
 
 def _series(spark, root, today):
     """Monthly units per SKU through the last complete month, with positions."""
-    last = reference_month(today)
+    last = last_complete_month(today)
     units = units_by_sku_month(sales_monthly(spark, root, today)).where(F.col("month") <= F.lit(last))
     first = F.min("_m").over(Window.partitionBy("sku"))
     return units.withColumn("_m", month_index("month")).withColumns(

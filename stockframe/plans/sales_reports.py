@@ -15,7 +15,7 @@ from stockframe import DEFAULT_TODAY
 from stockframe.functions.channels import channel_group
 from stockframe.operators.ordering import global_running
 from stockframe.plans import checks as _c
-from stockframe.plans.calendar import add_months, month_index, month_of, reference_month
+from stockframe.plans.calendar import add_months, month_index, month_of, last_complete_month
 from stockframe.plans.datasets import (
     as_date,
     current_order_lines,
@@ -145,7 +145,7 @@ def sales_gap_fill(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataF
     later of its last such month and the last complete month.
     """
     sales = sales_monthly(spark, root, today)
-    last_complete = F.lit(reference_month(today))
+    last_complete = F.lit(last_complete_month(today))
     spans = sales.groupBy("sku", "channel").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
     grid = spans.select(
         "sku",
@@ -293,7 +293,7 @@ def abc_classification(
     The rank and cumulative share are global; they are computed with a
     range-partitioned sort and per-partition offsets, never in one task.
     """
-    last = reference_month(today)
+    last = last_complete_month(today)
     first = add_months(last, -11)
     revenue = (
         revenue_monthly(spark, root, today)
@@ -324,7 +324,7 @@ def purchase_vs_sales_balance(spark: SparkSession, root: str, today=DEFAULT_TODA
     """Units received against units sold per SKU over the last twelve complete months."""
     from stockframe.plans.datasets import purchase_monthly
 
-    last = reference_month(today)
+    last = last_complete_month(today)
     window = F.col("month").between(F.lit(add_months(last, -11)), F.lit(last))
     received = purchase_monthly(spark, root, today).where(window).groupBy("sku").agg(F.sum("qty").alias("received"))
     sold = sales_monthly(spark, root, today).where(window).groupBy("sku").agg(F.sum("qty").alias("sold"))
@@ -348,7 +348,7 @@ def category_rollup(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Data
 
 def channel_category_cube(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Units over the last twelve complete months for every channel group x category subtotal."""
-    last = reference_month(today)
+    last = last_complete_month(today)
     sales = (
         sales_monthly(spark, root, today)
         .where(F.col("month").between(F.lit(add_months(last, -11)), F.lit(last)))

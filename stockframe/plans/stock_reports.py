@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.plans import checks as _c
-from stockframe.plans.calendar import add_months, month_index, month_of, reference_month
+from stockframe.plans.calendar import add_months, month_index, month_of, last_complete_month
 from stockframe.plans.current import latest_stock_counts
 from stockframe.plans.datasets import (
     as_date,
@@ -65,7 +65,7 @@ def _recent_sales(sold: DataFrame, last, months: int, name: str) -> DataFrame:
 def months_of_cover(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Months the last month-end stock lasts at the trailing three-month sales rate."""
     eom, _, sold, _ = _stock_inputs(spark, root, today)
-    last = reference_month(today)
+    last = last_complete_month(today)
     stock = eom.where(F.col("month") == F.lit(last)).select("sku", "on_hand")
     recent = _recent_sales(sold, last, 3, "_sold_3m")
     avg = (F.coalesce(F.col("_sold_3m"), F.lit(0.0)) / 3).alias("avg_monthly_sales")
@@ -104,7 +104,7 @@ def stockout_months(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Data
 def dead_stock(spark: SparkSession, root: str, today=DEFAULT_TODAY, months: int = 6) -> DataFrame:
     """SKUs holding stock at the last month end without sales in the last ``months`` months."""
     eom, _, sold, frames = _stock_inputs(spark, root, today)
-    last = reference_month(today)
+    last = last_complete_month(today)
     stock = eom.where((F.col("month") == F.lit(last)) & (F.col("on_hand") > 0)).select("sku", "on_hand")
     recent = _recent_sales(sold, last, months, "_recent")
     last_sale = (
@@ -121,7 +121,7 @@ def dead_stock(spark: SparkSession, root: str, today=DEFAULT_TODAY, months: int
 
 def inventory_reconciliation(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Book stock against counted stock per SKU on the last month-end date."""
-    last = reference_month(today)
+    last = last_complete_month(today)
     count_date = add_months(last, 1) - dt.timedelta(days=1)
     book = (
         inventory_month_end(spark, root, today)
@@ -145,7 +145,7 @@ def projected_stock(spark: SparkSession, root: str, today=DEFAULT_TODAY, horizon
     """Forward stock per SKU for ``horizon`` months from current stock, planned
     receipts and the trailing three-month sales rate."""
     frames = build_datasets(spark, root, today)
-    last = reference_month(today)
+    last = last_complete_month(today)
     first = month_of(today)
     sold = units_by_sku_month(frames["sales"]).withColumnRenamed("qty", "sold")
     stock = frames["invent_eom"].where(F.col("month") == F.lit(last)).select("sku", "on_hand")
