@@ -55,6 +55,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly below ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[tuple[int, str, bool]]:
     """(number, path, complete) of every version folder below ``table_root``."""
     fs, hpath = _fs(spark, table_root)

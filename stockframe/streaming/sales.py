@@ -8,10 +8,13 @@ it was a sale, plus the new version's units if it is one. Versions older
 than the stored one are ignored, so replays change nothing.
 
 The deltas of each micro-batch are summed per (sku, channel, month) and
-merged into the keyed result table, which is written as a new version
-together with the id of the batch it includes. A restarted batch whose id
-is already recorded is skipped, so every batch is applied exactly once.
-A key is kept while at least one current sale line contributes to it.
+appended to a delta log below the result table as ``deltas/batch=<id>``;
+a folder counts once its write has committed (``_SUCCESS``), so a restarted
+batch either finds its folder committed and skips it, or rewrites it from
+scratch: every batch is applied exactly once and each batch writes only its
+own keys. The result is the committed base version plus the later deltas,
+summed per key; ``compact`` folds the deltas into a new base. A key is kept
+while at least one current sale line contributes to it.
 """
 
 from __future__ import annotations
@@ -58,33 +61,68 @@ def line_version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState)
         yield pd.DataFrame(out, columns=["sku", "channel", "month", "dqty", "dlines"])
 
 
-def _result_state(spark: SparkSession, table_root: str):
-    """(table, last applied batch id, version number) of the newest complete version."""
-    for number, path, done in reversed(storage.list_versions(spark, table_root)):
-        if done:
-            marker = storage.read_text(spark, f"{path}/_BATCH")
-            if marker is not None:
-                return spark.read.schema(RESULT_SCHEMA).parquet(path), int(marker), number
-    return None, -1, 0
+def _delta_path(table_root: str, batch_id: int) -> str:
+    return f"{table_root}/deltas/batch={batch_id:09d}"
 
 
 def apply_deltas(spark: SparkSession, table_root: str, deltas: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of deltas into the keyed result table, once."""
-    table, applied, number = _result_state(spark, table_root)
-    if batch_id <= applied:
+    """Append one micro-batch of summed deltas to the delta log, once."""
+    path = _delta_path(table_root, batch_id)
+    if storage.is_complete(spark, path):
         return
     summed = deltas.groupBy("sku", "channel", "month").agg(
         F.sum("dqty").alias("qty"), F.sum("dlines").alias("n_lines")
     )
-    combined = summed if table is None else table.unionByName(summed)
+    summed.write.mode("overwrite").parquet(path)
+
+
+def _committed_deltas(spark: SparkSession, table_root: str, after: int) -> list[str]:
+    root = f"{table_root}/deltas"
+    if not storage.exists(spark, root):
+        return []
+    paths = []
+    for name in storage.list_names(spark, root):
+        if name.startswith("batch="):
+            batch = int(name.split("=", 1)[1])
+            path = f"{root}/{name}"
+            if batch > after and storage.is_complete(spark, path):
+                paths.append(path)
+    return sorted(paths)
+
+
+def _base(spark: SparkSession, table_root: str):
+    """(base table or None, last batch id folded into it)."""
+    path = storage.current_version(spark, f"{table_root}/base")
+    if path is None:
+        return None, -1
+    return spark.read.schema(RESULT_SCHEMA).parquet(path), int(storage.read_text(spark, f"{path}/_BATCH") or -1)
+
+
+def _state(spark: SparkSession, table_root: str):
+    base, folded = _base(spark, table_root)
+    paths = _committed_deltas(spark, table_root, folded)
+    parts = [] if base is None else [base]
+    if paths:
+        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(*paths))
+    last = max([folded] + [int(p.rsplit("=", 1)[1]) for p in paths])
+    if not parts:
+        return None, last
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     merged = (
         combined.groupBy("sku", "channel", "month")
         .agg(F.sum("qty").alias("qty"), F.sum("n_lines").alias("n_lines"))
         .where(F.col("n_lines") > 0)
     )
-    path = f"{table_root}/v={number + 1:06d}"
-    merged.write.mode("overwrite").parquet(path)
-    storage.write_text(spark, f"{path}/_BATCH", str(batch_id))
+    return merged, last
+
+
+def compact(spark: SparkSession, table_root: str) -> None:
+    """Fold the committed deltas into a new base version of the result table."""
+    merged, last = _state(spark, table_root)
+    if merged is None:
+        return
+    path = storage.write_version(merged, f"{table_root}/base")
+    storage.write_text(spark, f"{path}/_BATCH", str(last))
 
 
 def start_sales_monthly(
@@ -110,8 +148,8 @@ def start_sales_monthly(
 
 
 def current_sales(spark: SparkSession, table_root: str) -> DataFrame:
-    """The result table as (sku, channel, month, qty)."""
-    table, _, _ = _result_state(spark, table_root)
+    """The result table as (sku, channel, month, qty): base plus committed deltas."""
+    table, _ = _state(spark, table_root)
     if table is None:
         return spark.createDataFrame([], RESULT_SCHEMA).drop("n_lines")
     return table.drop("n_lines")
