@@ -1,13 +1,20 @@
 """Merging order feed batches into a keyed current-state table.
 
-The table lives below ``table_root`` as numbered versions. Each version
-holds the full current state (one row per line_id, the latest ingested_at)
-in ``v=N/`` and the list of batches merged into it in ``log/v=N/``. A merge
-reads the newest version whose data and log are both committed, takes the
-batches not yet in its log, keeps the latest version of every line over
-old state plus new rows, and writes the next version. Because the result is
-"latest per key", merging a batch twice, merging batches out of order or
-restarting after any step gives the same table.
+The table below ``table_root`` is a log-structured merge of the feed:
+
+- ``runs/run=<n>/rows/`` and ``runs/run=<n>/batches/``: a merge writes the
+  rows of the batches that are not yet merged, then the list of those
+  batch ids. A run counts only once its batch list has committed
+  (``_SUCCESS``), so an interrupted merge leaves nothing visible and the
+  restart simply merges those batches again.
+- ``base/v=<n>/``: optional compacted state (one row per line_id), with the
+  list of batches it holds in ``base_log/v=<n>/``.
+
+The keyed table is the latest version (greatest ingested_at) of every
+line_id over the base and the committed runs, so a stored row is only ever
+replaced by a later version. Merging a batch twice is a no-op (it is already
+in the log), batches may arrive in any order, and a merge costs a write of
+the new rows only; ``compact`` folds the runs into a new base when they pile up.
 """
 
 from __future__ import annotations
@@ -21,51 +28,96 @@ from stockframe.sources import storage
 from stockframe.sources.tables import SCHEMAS, read_table
 
 BATCH_COLUMN = "batch_date"
+ROW_SCHEMA = SCHEMAS["order_lines"]
 
 
-def _state(spark: SparkSession, table_root: str):
-    """(data, merged batch ids, version number) of the newest complete version."""
-    logs = {n: p for n, p, done in storage.list_versions(spark, f"{table_root}/log") if done}
-    for number, path, done in reversed(storage.list_versions(spark, table_root)):
+def _runs(spark: SparkSession, table_root: str, after: int) -> list[str]:
+    """Committed run folders with a number above ``after``."""
+    root = f"{table_root}/runs"
+    found = []
+    for name in storage.list_names(spark, root):
+        if name.startswith("run="):
+            path = f"{root}/{name}"
+            if int(name.split("=", 1)[1]) > after and storage.is_complete(spark, f"{path}/batches"):
+                found.append(path)
+    return sorted(found)
+
+
+def _base(spark: SparkSession, table_root: str):
+    """(base rows, base batch log, last run folded into it) or Nones."""
+    logs = {n: p for n, p, done in storage.list_versions(spark, f"{table_root}/base_log") if done}
+    for number, path, done in reversed(storage.list_versions(spark, f"{table_root}/base")):
         if done and number in logs:
-            data = spark.read.schema(SCHEMAS["order_lines"]).parquet(path)
-            log = spark.read.parquet(logs[number])
-            return data, log, number
+            folded = int(storage.read_text(spark, f"{logs[number]}/_FOLDED") or 0)
+            return spark.read.schema(ROW_SCHEMA).parquet(path), spark.read.parquet(logs[number]), folded
     return None, None, 0
 
 
-def merged_batches(spark: SparkSession, table_root: str) -> list:
-    """Batch ids merged into the current version (small: one per day)."""
-    _, log, _ = _state(spark, table_root)
-    return [] if log is None else sorted(r[0] for r in log.collect())
+def _parts(spark: SparkSession, table_root: str):
+    base, base_log, folded = _base(spark, table_root)
+    runs = _runs(spark, table_root, folded)
+    run_rows = spark.read.schema(ROW_SCHEMA).parquet(*[f"{r}/rows" for r in runs]) if runs else None
+    run_log = spark.read.schema(f"{BATCH_COLUMN} STRING").parquet(*[f"{r}/batches" for r in runs]) if runs else None
+    return base, base_log, run_rows, run_log, runs
+
+
+def merged_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Batch ids already merged (one row per batch), or None for a new table."""
+    _, base_log, _, run_log, _ = _parts(spark, table_root)
+    logs = [df for df in (base_log, run_log) if df is not None]
+    if not logs:
+        return None
+    merged = logs[0] if len(logs) == 1 else logs[0].unionByName(logs[1])
+    return merged.distinct()
+
+
+def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The keyed table: latest version per line_id over base and committed runs."""
+    base, _, run_rows, _, _ = _parts(spark, table_root)
+    parts = [df for df in (base, run_rows) if df is not None]
+    if not parts:
+        return spark.createDataFrame([], ROW_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_version(rows, ["line_id"], ["ingested_at"])
 
 
 def merge_batches(
     spark: SparkSession, table_root: str, batches: DataFrame, batch_column: str = BATCH_COLUMN
-) -> DataFrame:
-    """Merge the not-yet-merged batches of ``batches`` into the keyed table.
+) -> None:
+    """Merge the not-yet-merged batches of ``batches`` (order lines plus a batch id).
 
-    ``batches`` holds order lines plus a batch id column. A stored row is
-    replaced only by a row of the same line_id with a later ingested_at.
-    Returns the resulting current table.
+    Within the merge only the latest version of each line is kept; against
+    the table the latest version wins when it is read, so an older row never
+    replaces a newer one.
     """
-    data, log, number = _state(spark, table_root)
-    pending = batches if log is None else batches.join(log, batch_column, "left_anti")
-    new_ids = pending.select(batch_column).distinct()
-    rows = pending.drop(batch_column)
-    merged = rows if data is None else data.unionByName(rows)
-    state = latest_version(merged, ["line_id"], ["ingested_at"])
-    all_ids = new_ids if log is None else log.unionByName(new_ids).distinct()
-    next_number = number + 1
-    path = f"{table_root}/v={next_number:06d}"
-    state.write.mode("overwrite").parquet(path)
-    all_ids.write.mode("overwrite").parquet(f"{table_root}/log/v={next_number:06d}")
-    return spark.read.schema(SCHEMAS["order_lines"]).parquet(path)
+    done = merged_batches(spark, table_root)
+    typed = batches.withColumn(batch_column, F.col(batch_column).cast("string"))
+    pending = typed if done is None else typed.join(done.withColumnRenamed(BATCH_COLUMN, batch_column), batch_column, "left_anti")
+    runs = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, f"{table_root}/runs") if n.startswith("run=")]
+    target = f"{table_root}/runs/run={max(runs, default=0) + 1:06d}"
+    rows = latest_version(pending.drop(batch_column), ["line_id"], ["ingested_at"])
+    rows.write.mode("overwrite").parquet(f"{target}/rows")
+    ids = pending.select(F.col(batch_column).alias(BATCH_COLUMN)).distinct()
+    ids.write.mode("overwrite").parquet(f"{target}/batches")
+
+
+def compact(spark: SparkSession, table_root: str) -> None:
+    """Fold the committed runs into a new base version."""
+    _, _, _, _, runs = _parts(spark, table_root)
+    if not runs:
+        return
+    state = current_table(spark, table_root)
+    log = merged_batches(spark, table_root)
+    path = storage.write_version(state, f"{table_root}/base")
+    number = int(path.rsplit("=", 1)[1])
+    log_path = f"{table_root}/base_log/v={number:06d}"
+    log.write.mode("overwrite").parquet(log_path)
+    storage.write_text(spark, f"{log_path}/_FOLDED", str(int(runs[-1].rsplit("=", 1)[1])))
 
 
 def daily_batches(order_lines: DataFrame) -> DataFrame:
     """The feed split into daily batches by the date of ingested_at."""
-    return order_lines.withColumn(BATCH_COLUMN, F.col("ingested_at").cast("date"))
+    return order_lines.withColumn(BATCH_COLUMN, F.col("ingested_at").cast("date").cast("string"))
 
 
 def order_lines_upsert(
@@ -73,28 +125,30 @@ def order_lines_upsert(
     root: str,
     table_root: str | None = None,
     batches_per_merge: int | None = None,
+    compact_after: bool = True,
 ) -> DataFrame:
     """Merge the order feed's daily batches, in date order, into the keyed table.
 
     With ``batches_per_merge`` the pending days are merged that many at a
-    time (one version each); by default all pending days go in one merge.
-    Already merged days are skipped, so a restart resumes where it stopped.
+    time (one run each, earliest days first); by default all pending days go
+    into one run. Already merged days are skipped, so a restart resumes
+    where it stopped. Returns the keyed table.
     """
     table_root = (table_root or scratch_path(spark, "order_lines_state")).rstrip("/")
     batches = daily_batches(read_table(spark, root, "order_lines"))
     if batches_per_merge is None:
-        return merge_batches(spark, table_root, batches)
-    done = set(merged_batches(spark, table_root))
-    days = sorted(r[0] for r in batches.select(BATCH_COLUMN).distinct().collect())
-    pending = [d for d in days if d not in done]
-    result = None
-    for start in range(0, len(pending), batches_per_merge):
-        chunk = pending[start : start + batches_per_merge]
-        result = merge_batches(spark, table_root, batches.where(F.col(BATCH_COLUMN).isin(chunk)))
-    if result is None:
-        data, _, _ = _state(spark, table_root)
-        result = data
-    return result
+        merge_batches(spark, table_root, batches)
+    else:
+        done = merged_batches(spark, table_root)
+        merged = set() if done is None else {r[0] for r in done.collect()}
+        days = sorted(r[0] for r in batches.select(BATCH_COLUMN).distinct().collect())
+        pending = [d for d in days if d not in merged]
+        for start in range(0, len(pending), batches_per_merge):
+            chunk = pending[start : start + batches_per_merge]
+            merge_batches(spark, table_root, batches.where(F.col(BATCH_COLUMN).isin(chunk)))
+    if compact_after:
+        compact(spark, table_root)
+    return current_table(spark, table_root)
 
 
 # DuckDB statement computing the same final table, used by the tests as a check.

@@ -83,12 +83,20 @@ def test_upsert_equals_current_state_under_replays_and_restarts(spark, sf0001):
     table = tempfile.mkdtemp(prefix="run-")
     batches = upsert.daily_batches(spark.read.parquet(os.path.join(sf0001, "order_lines.parquet")))
     days = sorted(r[0] for r in batches.select("batch_date").distinct().collect())
-    # Later days first, then a replay of already merged days, then the rest.
-    upsert.merge_batches(spark, table, batches.where(batches.batch_date >= days[len(days) // 2]))
-    upsert.merge_batches(spark, table, batches.where(batches.batch_date >= days[len(days) // 2]))
+    later = batches.where(batches.batch_date >= days[len(days) // 2])
+    # Later days first, then a replay of the same days, a compaction, an
+    # interrupted run (a folder without _SUCCESS), and finally the rest.
+    upsert.merge_batches(spark, table, later)
+    upsert.merge_batches(spark, table, later)
+    upsert.compact(spark, table)
+    broken = os.path.join(table, "runs", "run=000099", "rows")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as handle:
+        handle.write(b"not parquet")
     resumed = upsert.order_lines_upsert(spark, sf0001, table, batches_per_merge=400)
     assert _rows(resumed) == expected
-    assert upsert.merged_batches(spark, table) == days
+    assert sorted(r[0] for r in upsert.merged_batches(spark, table).collect()) == days
+    assert _rows(upsert.order_lines_upsert(spark, sf0001, table)) == expected
 
 
 def test_run_report_matches_duckdb(spark, sf001):
