@@ -81,9 +81,12 @@ def test_demand_forecast_beats_three_month_mean_on_holdout(spark, sf001):
         .groupBy("sku", channel_group("channel").alias("channel_group"), "month")
         .agg(F.sum("qty").alias("actual"))
     )
-    pairs = held_out.select("sku", "channel_group").distinct()
-    months = held_out.select("month").distinct()
-    grid = pairs.crossJoin(months)  # test-only grid of a few hundred pairs x 3 months
+    import datetime as dt
+
+    months = [dt.date(2025, m, 1) for m in (7, 8, 9)]
+    grid = held_out.select("sku", "channel_group").distinct().withColumn(
+        "month", F.explode(F.array(*[F.lit(m) for m in months]))
+    )
     scored = grid.join(held_out, ["sku", "channel_group", "month"], "left").join(
         actual, ["sku", "channel_group", "month"], "left"
     ).fillna(0.0, ["actual", "forecast_qty"])
