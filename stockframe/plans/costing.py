@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.operators.fifo import consumed_units, cost_of_first_units
-from stockframe.plans.datasets import as_date, current_order_lines, current_purchase_orders
+from stockframe.plans.datasets import as_date, current_purchase_orders, sale_lines
 from stockframe.sources.tables import read_table
 
 
 def _sale_lines(spark, root, today):
-    lines = current_order_lines(read_table(spark, root, "order_lines"))
-    return lines.where(
-        (F.col("status") == "shipped")
-        & F.col("sku").isNotNull()
-        & F.col("shipped_at").isNotNull()
-        & (F.col("shipped_at").cast("date") <= F.lit(as_date(today)))
-    ).select("sku", F.col("shipped_at").cast("date").alias("day"), F.greatest("qty", F.lit(0)).alias("qty"))
+    return sale_lines(spark, root, today).select(
+        "sku", F.col("shipped_at").cast("date").alias("day"), F.greatest("qty", F.lit(0)).alias("qty")
+    )
 
 
 def _receipt_layers(spark, root, today):

@@ -35,8 +35,15 @@ DATASET_FILES = {
     "transfer": "6.transfer.sql",
 }
 
-# Datasets another statement reads as a view.
-_PREREQUISITES = {"invent_eom": ("sales", "purchase")}
+# Shared views the dataset statements read, by view name.
+VIEW_FILES = {"sale_lines": "sale_lines.sql"}
+
+# Views a statement reads, built first for the same date.
+_PREREQUISITES = {
+    "sales": ("sale_lines",),
+    "revenue": ("sale_lines",),
+    "invent_eom": ("sales", "purchase"),
+}
 
 
 def as_date(today: str | dt.date) -> dt.date:
@@ -110,11 +117,19 @@ def run_dataset(spark: SparkSession, name: str, today: str | dt.date) -> DataFra
     """Run one dataset's statement over the registered views and register its result."""
     for needed in _PREREQUISITES.get(name, ()):
         run_dataset(spark, needed, today)
-    df = run_sql_file(spark, SQL_DIR / DATASET_FILES[name], {"today": as_date(today)})
+    file = DATASET_FILES.get(name) or VIEW_FILES[name]
+    df = run_sql_file(spark, SQL_DIR / file, {"today": as_date(today)})
     df.createOrReplaceTempView(name)
     return df
 
 
+def sale_lines(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
+    """Current order lines counted as sales up to ``today``, with month and
+    exact net amount: the common input of sales, revenue and line-level reports."""
+    register_sources(spark, root)
+    return run_dataset(spark, "sale_lines", today)
+
+
 def build_dataset(spark: SparkSession, root: str, name: str, today=DEFAULT_TODAY) -> DataFrame:
     register_sources(spark, root)
     return run_dataset(spark, name, today)

@@ -9,7 +9,7 @@ from stockframe import DEFAULT_TODAY
 from stockframe.functions.channels import channel_group
 from stockframe.operators.sketches import heavy_hitters, seeded_uniform
 from stockframe.plans import checks as _c
-from stockframe.plans.datasets import as_date, current_order_lines
+from stockframe.plans.datasets import current_order_lines, sale_lines
 from stockframe.sources.tables import read_table
 
 SAMPLE_SEED = 20251028
@@ -100,11 +100,7 @@ def sampled_revenue_estimate(
     Each sales line enters independently with probability ``fraction``; the
     draw depends only on line_id and ``seed``, so reruns repeat.
     """
-    lines = _shipped_values(spark, root).where(
-        F.col("sku").isNotNull()
-        & F.col("shipped_at").isNotNull()
-        & (F.col("shipped_at").cast("date") <= F.lit(as_date(today)))
-    )
+    lines = sale_lines(spark, root, today).withColumn("value", F.col("amount").cast("double"))
     sample = lines.where(seeded_uniform(F.col("line_id"), seed) < F.lit(fraction))
     return sample.groupBy(
         channel_group("channel").alias("channel_group"),

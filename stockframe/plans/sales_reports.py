@@ -20,6 +20,7 @@ from stockframe.plans.datasets import (
     as_date,
     current_order_lines,
     revenue_monthly,
+    sale_lines,
     sales_monthly,
 )
 from stockframe.sources.tables import read_table
@@ -67,11 +68,17 @@ def size_curve(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame
     return per_size.withColumn("share", F.when(style_total != 0, F.col("qty") / style_total))
 
 
+def units_and_revenue(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
+    """Units and net revenue per SKU and month over all channels, from one
+    pass over the sale lines (both measures come from the same lines)."""
+    return sale_lines(spark, root, today).groupBy("sku", "month").agg(
+        F.sum("qty").cast("double").alias("qty"), F.sum("amount").cast("double").alias("revenue")
+    )
+
+
 def price_realization(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Net revenue as a share of the same units at list price, per SKU and month."""
-    revenue = revenue_monthly(spark, root, today).groupBy("sku", "month").agg(F.sum("amount").alias("revenue"))
-    units = units_by_sku_month(sales_monthly(spark, root, today))
-    joined = revenue.join(units, ["sku", "month"]).join(_skus(spark, root, "list_price"), "sku")
+    joined = units_and_revenue(spark, root, today).join(_skus(spark, root, "list_price"), "sku")
     list_value = F.col("qty") * F.col("list_price").cast("double")
     return joined.select(
         "sku",
@@ -219,9 +226,7 @@ def sales_yoy_growth(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Dat
 
 def gross_margin_monthly(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Revenue, standard cost (units x unit cost) and margin per SKU and month."""
-    revenue = revenue_monthly(spark, root, today).groupBy("sku", "month").agg(F.sum("amount").alias("revenue"))
-    units = units_by_sku_month(sales_monthly(spark, root, today))
-    joined = revenue.join(units, ["sku", "month"], "left").join(_skus(spark, root, "unit_cost"), "sku", "left")
+    joined = units_and_revenue(spark, root, today).join(_skus(spark, root, "unit_cost"), "sku", "left")
     cost = F.col("qty") * F.col("unit_cost").cast("double")
     margin = F.col("revenue") - cost
     return joined.select(
@@ -269,17 +274,9 @@ def cancellation_rate(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Da
 
 def warehouse_sales_monthly(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Units and net revenue per shipping location, its region and ship month."""
-    lines = _current_lines(spark, root).where(
-        (F.col("status") == "shipped")
-        & F.col("sku").isNotNull()
-        & F.col("shipped_at").isNotNull()
-        & (F.col("shipped_at").cast("date") <= F.lit(as_date(today)))
-    )
-    per_cell = lines.groupBy(
-        "warehouse_id", F.trunc(F.col("shipped_at").cast("date"), "month").alias("month")
-    ).agg(
+    per_cell = sale_lines(spark, root, today).groupBy("warehouse_id", "month").agg(
         F.sum("qty").cast("double").alias("qty"),
-        F.sum(F.col("qty") * F.col("unit_price") - F.coalesce(F.col("discount"), F.lit(0))).cast("double").alias("amount"),
+        F.sum("amount").cast("double").alias("amount"),
     )
     regions = read_table(spark, root, "warehouses").select("warehouse_id", "region")
     return per_cell.join(regions, "warehouse_id", "left").select("warehouse_id", "region", "month", "qty", "amount")

@@ -1,15 +1,10 @@
 -- Units sold up to :today per SKU, raw sales channel and ship month.
--- Reads order_lines_current (one row per line_id: its latest version).
--- A sale is a current line with status 'shipped', a SKU and a ship time on
--- or before :today; sku and channel stay exactly as delivered.
+-- Reads sale_lines (sale_lines.sql for the same :today): current versions of
+-- shipped lines with a SKU, shipped on or before :today.
 SELECT
   sku,
   channel,
-  trunc(CAST(shipped_at AS DATE), 'MM') AS month,
+  month,
   CAST(sum(qty) AS DOUBLE) AS qty
-FROM order_lines_current
-WHERE status = 'shipped'
-  AND sku IS NOT NULL
-  AND shipped_at IS NOT NULL
-  AND CAST(shipped_at AS DATE) <= :today
-GROUP BY sku, channel, trunc(CAST(shipped_at AS DATE), 'MM')
+FROM sale_lines
+GROUP BY sku, channel, month

@@ -1,15 +1,10 @@
 -- Net sales amount up to :today per SKU, raw sales channel and ship month.
--- Same lines as 1.sales.sql; the line amount qty * unit_price - discount
--- (a missing discount is zero) is summed exactly in DECIMAL and only the
--- total is turned into DOUBLE.
+-- Same lines as 1.sales.sql (the view sale_lines); the line amounts are
+-- summed exactly in DECIMAL and only the total is turned into DOUBLE.
 SELECT
   sku,
   channel,
-  trunc(CAST(shipped_at AS DATE), 'MM') AS month,
-  CAST(sum(qty * unit_price - coalesce(discount, 0)) AS DOUBLE) AS amount
-FROM order_lines_current
-WHERE status = 'shipped'
-  AND sku IS NOT NULL
-  AND shipped_at IS NOT NULL
-  AND CAST(shipped_at AS DATE) <= :today
-GROUP BY sku, channel, trunc(CAST(shipped_at AS DATE), 'MM')
+  month,
+  CAST(sum(amount) AS DOUBLE) AS amount
+FROM sale_lines
+GROUP BY sku, channel, month

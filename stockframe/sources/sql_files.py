@@ -81,14 +81,18 @@ def sql_file_query(
 ) -> DataFrame:
     """Register the tables below ``root`` and run one SQL file over them.
 
-    Without ``path`` it runs the monthly sales statement of the monitoring
-    run for the default as-of date.
+    Registered views: the raw tables, ``order_lines_current``,
+    ``purchase_orders_current`` and ``sale_lines`` (for the ``today``
+    parameter). Without ``path`` it runs the monthly sales statement of the
+    monitoring run for the default as-of date.
     """
     from stockframe import DEFAULT_TODAY
-    from stockframe.plans.datasets import DATASET_FILES, SQL_DIR, register_sources
+    from stockframe.plans.datasets import DATASET_FILES, SQL_DIR, register_sources, run_dataset
 
     register_sources(spark, root)
     if path is None:
         path = SQL_DIR / DATASET_FILES["sales"]
         params = {"today": DEFAULT_TODAY} if params is None else params
+    # The shared sale-lines view is defined for one date: the statement's own.
+    run_dataset(spark, "sale_lines", (params or {}).get("today") or DEFAULT_TODAY)
     return run_sql_file(spark, path, params)
