@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockframe import DEFAULT_TODAY
 from stockframe.functions.channels import channel_group
 from stockframe.operators.sketches import heavy_hitters, seeded_uniform
-from stockframe.plans import checks as _c
 from stockframe.plans.datasets import current_order_lines, sale_lines
 from stockframe.sources.tables import read_table
 

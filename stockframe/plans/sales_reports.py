@@ -15,7 +15,7 @@ from stockframe import DEFAULT_TODAY
 from stockframe.functions.channels import channel_group
 from stockframe.operators.ordering import global_running
 from stockframe.plans import checks as _c
-from stockframe.plans.calendar import add_months, month_index, month_of, last_complete_month
+from stockframe.plans.calendar import add_months, last_complete_month, month_index
 from stockframe.plans.datasets import (
     as_date,
     current_order_lines,

@@ -16,8 +16,6 @@ from stockframe.plans.datasets import (
     build_datasets,
     current_purchase_orders,
     inventory_month_end,
-    purchase_monthly,
-    sales_monthly,
     transfer_monthly,
 )
 from stockframe.plans.sales_reports import units_by_sku_month

@@ -1,10 +1,7 @@
 """Sketch-based estimates within their error bounds, and forecasts against recursions."""
 
 import math
-import os
 
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from stockframe.plans import estimates, forecasts

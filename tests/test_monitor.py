@@ -1,13 +1,11 @@
 """Monitoring run and restart, and the replay-safe order feed upsert."""
 
-import json
 import os
 import tempfile
 
 import pytest
 
 from stockframe.plans import current, datasets, monitor, upsert
-from stockframe.sources import storage
 from tests.compare import canonical
 
 
