@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage (fixed row positions, resumable runs) write
     there, so that a lost executor never forces a recomputation that could
-    change an already-observed result. The folder must be on storage every
-    executor sees; it is never invented here.
+    change an already-observed result. On a cluster the folder must be on
+    storage every executor sees and is never invented here; only a
+    single-machine ``local`` session without one gets a fresh local folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="stockframe-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared "
