@@ -46,6 +46,14 @@ _PREREQUISITES = {
 }
 
 
+class DatasetFailed(RuntimeError):
+    """A named dataset could not be built or written; ``dataset`` names it."""
+
+    def __init__(self, dataset: str, cause: Exception):
+        super().__init__(f"dataset {dataset!r} failed: {cause}")
+        self.dataset = dataset
+
+
 def as_date(today: str | dt.date) -> dt.date:
     """The as-of date as a ``date`` (accepts ISO text)."""
     value = bind_value(today)
@@ -174,7 +182,13 @@ def build_datasets(
     (see ``materialize_current``), for callers that run several datasets.
     """
     register_sources(spark, root, materialize_current(spark, root) if materialize else None)
-    return {name: run_dataset(spark, name, today) for name in DATASET_FILES}
+    frames = {}
+    for name in DATASET_FILES:
+        try:
+            frames[name] = run_dataset(spark, name, today)
+        except Exception as error:
+            raise DatasetFailed(name, error) from error
+    return frames
 
 
 def load_datasets(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:

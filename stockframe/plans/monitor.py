@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockframe import DEFAULT_TODAY
 from stockframe.plans.datasets import (
     DATASET_FILES,
+    DatasetFailed,
     as_date,
     materialize_current,
     register_sources,
@@ -37,14 +38,6 @@ from stockframe.sources import storage
 REPORT_SCHEMA = "dataset STRING, source_file STRING, n_rows BIGINT, n_cols INT"
 
 
-class DatasetFailed(RuntimeError):
-    """A dataset of the monitoring run could not be built or written."""
-
-    def __init__(self, dataset: str, cause: Exception):
-        super().__init__(f"dataset {dataset!r} failed: {cause}")
-        self.dataset = dataset
-
-
 def _record_path(output_root: str, name: str) -> str:
     return f"{output_root}/{name}/_COMPLETED"
 

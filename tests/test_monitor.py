@@ -103,3 +103,17 @@ def test_run_report_matches_duckdb(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-")
     assert_same(monitor.inventory_monitor_run(spark, sf001, output_root=out), sf001, monitor.MONITOR_SHAPES_SQL)
     assert_same(upsert.order_lines_upsert(spark, sf001), sf001, upsert.ORDER_LINES_UPSERT_SQL)
+
+
+def test_load_datasets_names_a_failing_dataset(spark, sf0001, monkeypatch):
+    original = datasets.run_dataset
+
+    def broken(spark_, name, today):
+        if name == "transfer":
+            raise ValueError("made-up failure for the test")
+        return original(spark_, name, today)
+
+    monkeypatch.setattr(datasets, "run_dataset", broken)
+    with pytest.raises(datasets.DatasetFailed) as caught:
+        datasets.load_datasets(spark, sf0001)
+    assert caught.value.dataset == "transfer"
