@@ -15,7 +15,7 @@ SAMPLE_SEED = 20251028
 
 
 def approx_distinct_skus(
-    spark: SparkSession, root: str, exact_below: int = 200, rsd: float = 0.01
+    spark: SparkSession, root: str, exact_below: int = 200, rsd: float = 0.02
 ) -> DataFrame:
     """Approximate distinct SKUs ordered per channel group and order month.
 
