@@ -55,61 +55,93 @@ def consumed_units(sales: DataFrame, layers: DataFrame) -> DataFrame:
     ).select("sku", "day", "consumed")
 
 
+def receipt_blocks(layers: DataFrame) -> DataFrame:
+    """Per (sku, day) block of received units: its FIFO start and end position
+    and the cost of all units before it.
+
+    Layers of one day are consecutive in FIFO order (receipt date, then line
+    id), so the per-SKU window runs over at most one row per receipt day.
+    """
+    days = layers.groupBy("sku", F.col("received_on").alias("day")).agg(
+        F.sum("qty").cast("bigint").alias("_units"),
+        F.sum(F.col("qty") * F.col("unit_cost")).cast("decimal(38,2)").alias("_cost"),
+    )
+    before = Window.partitionBy("sku").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "sku",
+        "day",
+        F.coalesce(F.sum("_units").over(before), F.lit(0)).cast("bigint").alias("block_start"),
+        (F.coalesce(F.sum("_units").over(before), F.lit(0)) + F.col("_units")).cast("bigint").alias("block_end"),
+        F.coalesce(F.sum("_cost").over(before), F.lit(0)).cast("decimal(38,2)").alias("cost_before"),
+    )
+
+
 def cost_of_first_units(points: DataFrame, layers: DataFrame) -> DataFrame:
     """Exact cost of the first ``units`` of each SKU's layer sequence.
 
     ``points``: (sku, units); ``layers``: (sku, received_on, po_line_id,
-    qty, unit_cost). Returns (sku, units, cost) as DECIMAL.
+    qty, unit_cost). Returns (sku, units, cost) as DECIMAL. Each point is
+    first placed in its receipt-day block (a per-SKU merge over days); only
+    the lines of those blocks are then ordered, per (sku, day).
     """
-    order = Window.partitionBy("sku").orderBy("received_on", "po_line_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    seq = layers.withColumns(
-        {
-            "_before": F.coalesce(F.sum("qty").over(before), F.lit(0)).cast("bigint"),
-            "_cost_before": F.coalesce(
-                F.sum(F.col("qty") * F.col("unit_cost")).over(before), F.lit(0).cast("decimal(38,2)")
-            ).cast("decimal(38,2)"),
-        }
+    blocks = receipt_blocks(layers)
+    targets = points.select("sku", F.col("units").cast("bigint").alias("units")).distinct().where(F.col("units") > 0)
+    located = first_reaching(
+        blocks.select("sku", F.col("block_end").alias("point_key"), F.struct("day", "block_start", "cost_before").alias("block")),
+        targets.withColumn("target_key", F.col("units")),
+        "block",
+    ).select("sku", "units", F.col("reached.day").alias("day"), F.col("reached.block_start").alias("block_start"), F.col("reached.cost_before").alias("cost_before"))
+    in_day = Window.partitionBy("sku", "received_on").orderBy("po_line_id")
+    lines = layers.withColumn(
+        "_before_in_day", F.coalesce(F.sum("qty").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")
+    ).withColumn(
+        "_cost_in_day", F.coalesce(F.sum(F.col("qty") * F.col("unit_cost")).over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("decimal(38,2)")
     )
-    marks = seq.select(
+    needed = located.select("sku", "day").distinct()
+    day_lines = lines.join(
+        needed.withColumnRenamed("day", "received_on"), ["sku", "received_on"], "left_semi"
+    ).select(
         "sku",
-        F.col("_before").alias("_key"),
-        F.lit(0).alias("_kind"),
-        F.struct(F.col("_before").alias("before"), F.col("_cost_before").alias("cost_before"), F.col("unit_cost").alias("unit_cost")).alias("_layer"),
-    ).unionByName(
-        points.select(
-            "sku",
-            F.col("units").cast("bigint").alias("_key"),
-            F.lit(1).alias("_kind"),
-            F.lit(None).cast("struct<before:bigint,cost_before:decimal(38,2),unit_cost:decimal(12,2)>").alias("_layer"),
+        F.col("received_on").alias("day"),
+        (F.col("_before_in_day") + F.col("qty")).alias("point_key"),
+        F.struct("_before_in_day", "_cost_in_day", "unit_cost").alias("line"),
+    )
+    targets_in_day = located.withColumn("target_key", F.col("units") - F.col("block_start"))
+    placed = first_reaching(day_lines, targets_in_day, "line", keys=("sku", "day"))
+    offset = F.col("units") - F.col("block_start")
+    costed = placed.select(
+        "sku",
+        "units",
+        (
+            F.col("cost_before")
+            + F.col("reached._cost_in_day")
+            + (offset - F.col("reached._before_in_day")) * F.col("reached.unit_cost")
         )
+        .cast("decimal(38,2)")
+        .alias("cost"),
     )
-    merged = Window.partitionBy("sku").orderBy("_key", "_kind").rowsBetween(*_UPTO)
-    located = marks.withColumn("_at", F.last("_layer", ignorenulls=True).over(merged)).where(F.col("_kind") == 1)
-    cost = F.when(F.col("_key") <= 0, F.lit(0).cast("decimal(38,2)")).otherwise(
-        F.col("_at.cost_before") + (F.col("_key") - F.col("_at.before")) * F.col("_at.unit_cost")
+    zero = points.select("sku", F.col("units").cast("bigint").alias("units")).distinct().where(F.col("units") <= 0).withColumn(
+        "cost", F.lit(0).cast("decimal(38,2)")
     )
-    return located.select("sku", F.col("_key").alias("units"), cost.cast("decimal(38,2)").alias("cost")).distinct()
+    return costed.unionByName(zero)
 
 
-def first_reaching(points: DataFrame, targets: DataFrame, value: str) -> DataFrame:
-    """For each target (sku, target_key, ...) the earliest ``value`` among
-    points (sku, point_key, value) whose key reaches the target's key.
+def first_reaching(points: DataFrame, targets: DataFrame, value: str, keys=("sku",)) -> DataFrame:
+    """For each target (keys, target_key, ...) the earliest ``value`` among
+    points (keys, point_key, value) whose key reaches the target's key.
 
     Points must be ordered the same way by key and by ``value`` (for
     example consumption, which never decreases over months). Implemented as
-    one sorted merge per SKU: no target is paired with more than the point
-    it needs.
+    one sorted merge per ``keys`` group: no target is paired with more than
+    the point it needs.
     """
-    marks = targets.select("*", F.col("target_key").alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast(points.schema[value].dataType).alias("_value")).unionByName(
-        points.select(
-            "sku",
-            F.col("point_key").alias("_key"),
-            F.lit(1).alias("_kind"),
-            F.col(value).alias("_value"),
-        ),
+    keys = list(keys)
+    marks = targets.select(
+        "*", F.col("target_key").alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast(points.schema[value].dataType).alias("_value")
+    ).unionByName(
+        points.select(*keys, F.col("point_key").alias("_key"), F.lit(1).alias("_kind"), F.col(value).alias("_value")),
         allowMissingColumns=True,
     )
-    ahead = Window.partitionBy("sku").orderBy("_key", "_kind", "_value").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ahead = Window.partitionBy(*keys).orderBy("_key", "_kind", "_value").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     found = marks.withColumn("reached", F.first("_value", ignorenulls=True).over(ahead))
     return found.where(F.col("_kind") == 0).drop("_key", "_kind", "_value")
