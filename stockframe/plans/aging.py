@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
-from stockframe.operators.fifo import consumed_units, first_reaching
+from stockframe.operators.fifo import consumed_units, first_reaching, receipt_blocks
 from stockframe.plans.calendar import last_complete_month
 from stockframe.plans.costing import _receipt_layers, _sale_lines
 
@@ -44,14 +44,15 @@ def inventory_aging(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Data
     consumed = consumed_units(day_sales, day_layers)
     monthly = consumed.groupBy("sku", F.trunc("day", "month").alias("month")).agg(F.max("consumed").alias("consumed"))
 
-    order = Window.partitionBy("sku").orderBy("received_on", "po_line_id")
-    seq = layers.withColumns(
-        {
-            "_end": F.sum("qty").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
-            "_receipt_month": F.trunc("received_on", "month"),
-        }
-    ).withColumn("_start", F.col("_end") - F.col("qty"))
-    targets = seq.select("sku", "po_line_id", "received_on", "_receipt_month", "_start", "_end", F.col("_end").alias("target_key"))
+    # Receipts of one day are consecutive in FIFO order, so the units held
+    # can be tracked per (sku, receipt day) block; windows then hold at most
+    # one row per calendar day of a SKU.
+    blocks = receipt_blocks(layers).withColumn("_receipt_month", F.trunc("day", "month"))
+    targets = blocks.select(
+        "sku", F.col("day").alias("received_on"), "_receipt_month",
+        F.col("block_start").alias("_start"), F.col("block_end").alias("_end"),
+        F.col("block_end").alias("target_key"),
+    )
     points = monthly.select("sku", F.col("consumed").alias("point_key"), "month")
     spent = first_reaching(points, targets, "month").withColumnRenamed("reached", "_spent_month")
     last_held = F.least(F.lit(last), F.coalesce(F.add_months("_spent_month", -1), F.lit(last)))
