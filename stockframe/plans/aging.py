@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockframe import DEFAULT_TODAY
 from stockframe.operators.fifo import consumed_units, first_reaching, receipt_blocks
 from stockframe.plans.calendar import last_complete_month
-from stockframe.plans.costing import _receipt_layers, _sale_lines
+from stockframe.plans.costing import receipt_layers, fifo_sale_lines
 
 # Age bands in days since receipt at the month end: (label, upper bound).
 AGE_BANDS = (("0-30", 30), ("31-90", 90), ("91-180", 180), ("181-365", 365), ("366+", None))
@@ -37,8 +37,8 @@ def inventory_aging(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Data
     """(sku, month, age_band, qty): FIFO-held units at each month end through
     the last complete month, by age band of their receipt date."""
     last = last_complete_month(today)
-    sales = _sale_lines(spark, root, today)
-    layers = _receipt_layers(spark, root, today)
+    sales = fifo_sale_lines(spark, root, today)
+    layers = receipt_layers(spark, root, today)
     day_sales = sales.groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
     day_layers = layers.groupBy("sku", F.col("received_on").alias("day")).agg(F.sum("qty").alias("qty"))
     consumed = consumed_units(day_sales, day_layers)

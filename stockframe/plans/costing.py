@@ -11,13 +11,15 @@ from stockframe.plans.datasets import as_date, current_purchase_orders, sale_lin
 from stockframe.sources.tables import read_table
 
 
-def _sale_lines(spark, root, today):
+def fifo_sale_lines(spark, root, today):
+    """Sale lines as (sku, day, qty) with non-positive quantities as 0 (they consume nothing)."""
     return sale_lines(spark, root, today).select(
         "sku", F.col("shipped_at").cast("date").alias("day"), F.greatest("qty", F.lit(0)).alias("qty")
     )
 
 
-def _receipt_layers(spark, root, today):
+def receipt_layers(spark, root, today):
+    """Received purchase lines counted as purchases up to ``today``: the FIFO layers."""
     lines = current_purchase_orders(read_table(spark, root, "purchase_orders"))
     return lines.where(
         F.col("status").isin("received", "partial")
@@ -35,10 +37,10 @@ def fifo_cost_of_goods(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> D
     the lines counted as sales. Costs are exact decimals turned into DOUBLE
     only at the end.
     """
-    layers = _receipt_layers(spark, root, today)
+    layers = receipt_layers(spark, root, today)
     # Sale lines are reduced to one row per SKU and day once; everything
     # below (consumption and monthly totals) reads that small aggregate.
-    day_sales = _sale_lines(spark, root, today).groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
+    day_sales = fifo_sale_lines(spark, root, today).groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
     day_layers = layers.groupBy("sku", F.col("received_on").alias("day")).agg(F.sum("qty").alias("qty"))
     consumed = consumed_units(day_sales, day_layers).withColumn("month", F.trunc("day", "month"))
     months = (
