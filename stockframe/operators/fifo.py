@@ -91,20 +91,26 @@ def cost_of_first_units(points: DataFrame, layers: DataFrame) -> DataFrame:
         targets.withColumn("target_key", F.col("units")),
         "block",
     ).select("sku", "units", F.col("reached.day").alias("day"), F.col("reached.block_start").alias("block_start"), F.col("reached.cost_before").alias("cost_before"))
+    needed = located.select("sku", F.col("day").alias("received_on")).distinct()
     in_day = Window.partitionBy("sku", "received_on").orderBy("po_line_id")
-    lines = layers.withColumn(
-        "_before_in_day", F.coalesce(F.sum("qty").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")
-    ).withColumn(
-        "_cost_in_day", F.coalesce(F.sum(F.col("qty") * F.col("unit_cost")).over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("decimal(38,2)")
-    )
-    needed = located.select("sku", "day").distinct()
-    day_lines = lines.join(
-        needed.withColumnRenamed("day", "received_on"), ["sku", "received_on"], "left_semi"
-    ).select(
-        "sku",
-        F.col("received_on").alias("day"),
-        (F.col("_before_in_day") + F.col("qty")).alias("point_key"),
-        F.struct("_before_in_day", "_cost_in_day", "unit_cost").alias("line"),
+    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    # Only the lines of receipt days holding a point are ordered.
+    day_lines = (
+        layers.join(needed, ["sku", "received_on"], "left_semi")
+        .withColumns(
+            {
+                "_before_in_day": F.coalesce(F.sum("qty").over(before), F.lit(0)).cast("bigint"),
+                "_cost_in_day": F.coalesce(F.sum(F.col("qty") * F.col("unit_cost")).over(before), F.lit(0)).cast(
+                    "decimal(38,2)"
+                ),
+            }
+        )
+        .select(
+            "sku",
+            F.col("received_on").alias("day"),
+            (F.col("_before_in_day") + F.col("qty")).alias("point_key"),
+            F.struct("_before_in_day", "_cost_in_day", "unit_cost").alias("line"),
+        )
     )
     targets_in_day = located.withColumn("target_key", F.col("units") - F.col("block_start"))
     placed = first_reaching(day_lines, targets_in_day, "line", keys=("sku", "day"))
