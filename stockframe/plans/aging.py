@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockframe import DEFAULT_TODAY
 from stockframe.operators.fifo import consumed_units, first_reaching, receipt_blocks
 from stockframe.plans.calendar import last_complete_month
+from stockframe.session import ensure_checkpoint_dir
 from stockframe.plans.costing import receipt_layers, fifo_sale_lines
 
 # Age bands in days since receipt at the month end: (label, upper bound).
@@ -37,9 +38,9 @@ def inventory_aging(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> Data
     """(sku, month, age_band, qty): FIFO-held units at each month end through
     the last complete month, by age band of their receipt date."""
     last = last_complete_month(today)
-    sales = fifo_sale_lines(spark, root, today)
-    layers = receipt_layers(spark, root, today)
-    day_sales = sales.groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
+    ensure_checkpoint_dir(spark)
+    layers = receipt_layers(spark, root, today).checkpoint()
+    day_sales = fifo_sale_lines(spark, root, today).groupBy("sku", "day").agg(F.sum("qty").alias("qty")).checkpoint()
     day_layers = layers.groupBy("sku", F.col("received_on").alias("day")).agg(F.sum("qty").alias("qty"))
     consumed = consumed_units(day_sales, day_layers)
     monthly = consumed.groupBy("sku", F.trunc("day", "month").alias("month")).agg(F.max("consumed").alias("consumed"))

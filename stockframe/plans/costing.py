@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.operators.fifo import consumed_units, cost_of_first_units
+from stockframe.session import ensure_checkpoint_dir
 from stockframe.plans.datasets import as_date, current_purchase_orders, sale_lines
 from stockframe.sources.tables import read_table
 
@@ -37,10 +38,12 @@ def fifo_cost_of_goods(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> D
     the lines counted as sales. Costs are exact decimals turned into DOUBLE
     only at the end.
     """
-    layers = receipt_layers(spark, root, today)
-    # Sale lines are reduced to one row per SKU and day once; everything
-    # below (consumption and monthly totals) reads that small aggregate.
-    day_sales = fifo_sale_lines(spark, root, today).groupBy("sku", "day").agg(F.sum("qty").alias("qty"))
+    ensure_checkpoint_dir(spark)
+    # Both inputs are read several times below (day totals, blocks, the
+    # lines of a few days); they are checkpointed once so the feeds are
+    # de-duplicated once. Sale lines are kept only as per-(sku, day) totals.
+    layers = receipt_layers(spark, root, today).checkpoint()
+    day_sales = fifo_sale_lines(spark, root, today).groupBy("sku", "day").agg(F.sum("qty").alias("qty")).checkpoint()
     day_layers = layers.groupBy("sku", F.col("received_on").alias("day")).agg(F.sum("qty").alias("qty"))
     consumed = consumed_units(day_sales, day_layers).withColumn("month", F.trunc("day", "month"))
     months = (
@@ -51,13 +54,16 @@ def fifo_cost_of_goods(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> D
             ["sku", "month"],
         )
     )
+    # Month rows feed both the cost points and the result, and the point
+    # costs feed both ends of each month: both small tables are checkpointed
+    # so their window chains run once.
     months = months.withColumn(
         "_start", F.coalesce(F.lag("_end").over(Window.partitionBy("sku").orderBy("month")), F.lit(0).cast("bigint"))
-    )
+    ).checkpoint()
     points = months.select("sku", F.col("_end").alias("units")).unionByName(
         months.select("sku", F.col("_start").alias("units"))
     ).distinct()
-    costs = cost_of_first_units(points, layers)
+    costs = cost_of_first_units(points, layers).checkpoint()
     end_cost = costs.withColumnRenamed("units", "_end").withColumnRenamed("cost", "_end_cost")
     start_cost = costs.withColumnRenamed("units", "_start").withColumnRenamed("cost", "_start_cost")
     joined = months.join(end_cost, ["sku", "_end"]).join(start_cost, ["sku", "_start"])
