@@ -172,3 +172,22 @@ def test_date_filter_reaches_the_scan(spark, sf001):
 
     plan = open_po_aging(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_global_running_sums_match_a_sequential_pass(spark, partitions):
+    from stockframe.operators.ordering import global_running
+
+    values = [(f"k{i:04d}", float((i * 37) % 101) - 20.0) for i in range(1500)]
+    df = spark.createDataFrame(values, "key STRING, v DOUBLE").repartition(partitions)
+    out = global_running(
+        df, [F.desc("v"), F.asc("key")], position="rank", running_sums={"cum": "v"}, first_position=1, grand_totals=True
+    ).collect()
+    ordered = sorted(values, key=lambda kv: (-kv[1], kv[0]))
+    total, expected = 0.0, {}
+    for rank, (key, v) in enumerate(ordered, start=1):
+        total += v
+        expected[key] = (rank, total)
+    assert {r.key: r.rank for r in out} == {k: rank for k, (rank, _) in expected.items()}
+    assert all(math.isclose(r.cum, expected[r.key][1], abs_tol=1e-6) for r in out)
+    assert all(math.isclose(r.cum_total, total, abs_tol=1e-6) for r in out)
