@@ -191,3 +191,16 @@ def test_global_running_sums_match_a_sequential_pass(spark, partitions):
     assert {r.key: r.rank for r in out} == {k: rank for k, (rank, _) in expected.items()}
     assert all(math.isclose(r.cum, expected[r.key][1], abs_tol=1e-6) for r in out)
     assert all(math.isclose(r.cum_total, total, abs_tol=1e-6) for r in out)
+
+
+def test_shapes_report_empty_tables(spark, tmp_path):
+    from stockframe.plans.shapes import source_shapes
+    from stockframe.sources.tables import SCHEMAS
+
+    for name, ddl in SCHEMAS.items():
+        spark.createDataFrame([], ddl).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = {r.dataset: (r.n_rows, r.n_cols) for r in source_shapes(spark, str(tmp_path)).collect()}
+    assert rows == {
+        "warehouses": (0, 7), "skus": (0, 11), "order_lines": (0, 12), "purchase_orders": (0, 13),
+        "transfers": (0, 8), "stock_counts": (0, 7), "partner_reports": (0, 8),
+    }
