@@ -117,3 +117,14 @@ def test_load_datasets_names_a_failing_dataset(spark, sf0001, monkeypatch):
     with pytest.raises(datasets.DatasetFailed) as caught:
         datasets.load_datasets(spark, sf0001)
     assert caught.value.dataset == "transfer"
+
+
+def test_run_on_empty_tables_reports_zero_rows(spark, tmp_path):
+    from stockframe.sources.tables import SCHEMAS
+
+    for name, ddl in SCHEMAS.items():
+        spark.createDataFrame([], ddl).write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = monitor.run_monitor(spark, str(tmp_path), output_root=str(tmp_path / "out"))
+    assert sorted((r.dataset, r.n_rows, r.n_cols) for r in report.collect()) == sorted(
+        [("sales", 0, 4), ("revenue", 0, 4), ("purchase", 0, 3), ("purchase_plan", 0, 3), ("invent_eom", 0, 3), ("transfer", 0, 5)]
+    )
