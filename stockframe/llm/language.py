@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from stockframe.llm.corpus import read_table, slices
 
 #: Rows that the model learns from at most, and the terms it keeps (the most frequent ones).
-TRAINING_ROWS, TERMS = 20_000, 200_000
+TRAINING_ROWS, TERMS = 20_000, 100_000
 #: Longest character n-gram for words that are not known, and words remembered while scoring.
 LONGEST, REMEMBERED = 5, 400_000
 UNKNOWN = "und"
@@ -31,27 +31,26 @@ def grams(word: str, size: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies per language of words (``w`` terms) and n-grams (``1`` to ``5`` terms)."""
+    """Log frequencies per language of words (terms that begin with ``w``) and n-grams (with their length)."""
 
-    def __init__(self, languages: list[str], counts: dict[tuple[str, str], np.ndarray]) -> None:
+    def __init__(self, terms: list[str], languages: list[str], counts: np.ndarray) -> None:
+        """``terms`` begin with their kind; ``counts`` has a row per term and a column per language."""
         self.languages = languages
-        totals: dict[str, np.ndarray] = {}
-        sizes = Counter(kind for kind, _ in counts)
-        for (kind, _), row in counts.items():
-            totals[kind] = totals.get(kind, 0) + row
-        self.terms = {
-            key: np.log((row + 0.5) / (totals[key[0]] + 0.5 * sizes[key[0]])).astype(np.float32)
-            for key, row in counts.items()
-        }
+        self.rows = {term: row for row, term in enumerate(terms)}
+        kinds = np.array([term[0] for term in terms], dtype="U1")
+        self.scores = np.zeros(counts.shape, np.float32)
+        for kind in set(kinds.tolist()):
+            own = counts[kinds == kind] + 0.5
+            self.scores[kinds == kind] = np.log(own / own.sum(axis=0))
 
     def score(self, word: str) -> np.ndarray:
         """Log score per language: of the word if known, else of its longest known n-grams."""
-        if (known := self.terms.get(("w", word))) is not None:
-            return known
+        if (known := self.rows.get(f"w{word}")) is not None:
+            return self.scores[known]
         for size in range(LONGEST, 0, -1):
-            found = [row for gram in grams(word, size) if (row := self.terms.get((str(size), gram))) is not None]
+            found = [row for gram in grams(word, size) if (row := self.rows.get(f"{size}{gram}")) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.scores[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -78,23 +77,27 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
             terms = Counter()
             for (lang, chunk), n in words.items():
                 if word := clean_word(chunk):
-                    terms[lang, "w", word] += n
+                    terms[lang, f"w{word}"] += n
                     for size in range(1, LONGEST + 1):
                         for gram in grams(word, size):
-                            terms[lang, str(size), gram] += n
-            columns = [*zip(*terms)] or [()] * 3
+                            terms[lang, f"{size}{gram}"] += n
+            columns = [*zip(*terms)] or [()] * 2
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(column, pa.string()) for column in columns), pa.array(terms.values(), pa.int64())],
-                ["lang", "kind", "term", "n"],
+                ["lang", "term", "n"],
             )
 
-    counted = _sampled(known, rows).mapInArrow(count, "lang string, kind string, term string, n long")
-    terms = counted.groupBy("kind", "term", "lang").agg(F.sum("n").alias("n"))
-    terms = terms.groupBy("kind", "term").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    kept = terms.where("total > 1 OR kind <> 'w'").orderBy(F.desc("total"), "kind", "term").limit(TERMS).collect()
-    languages = sorted({lang for row in kept for lang in row.by})
-    counts = {(row.kind, row.term): np.array([row.by.get(lang, 0) for lang in languages], np.float64) for row in kept}
-    return LanguageModel(languages, counts)
+    counted = _sampled(known, rows).mapInArrow(count, "lang string, term string, n long")
+    terms = counted.groupBy("term", "lang").agg(F.sum("n").alias("n"))
+    terms = terms.groupBy("term").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
+    kept = terms.where("total > 1").orderBy(F.desc("total"), "term").limit(TERMS)
+    found = kept.select("term", F.inline("by")).toArrow()
+    index, languages = (found[name].combine_chunks().dictionary_encode() for name in ("term", "lang"))
+    names = sorted(languages.dictionary.to_pylist())
+    place = np.array([names.index(name) for name in languages.dictionary.to_pylist()], np.int64)
+    counts = np.zeros((len(index.dictionary), len(names)))
+    counts[index.indices.to_numpy(), place[languages.indices.to_numpy()]] = found["n"].to_numpy()
+    return LanguageModel(index.dictionary.to_pylist(), names, counts)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
