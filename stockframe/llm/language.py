@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -12,16 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from stockframe.llm.corpus import read_table, slices
 
 #: Rows that the model learns from at most, and the terms it keeps (the most frequent ones).
-TRAINING_ROWS, TERMS = 20_000, 100_000
+TRAINING_ROWS, TERMS = 2_000, 100_000
 #: Longest character n-gram for words that are not known, and words remembered while scoring.
-LONGEST, REMEMBERED = 5, 400_000
+LONGEST, REMEMBERED = 4, 400_000
 UNKNOWN = "und"
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+_MARKS = string.punctuation + string.digits
 
 
 def clean_word(chunk: str) -> str:
     """Lower-case word without digits and marks at its ends; empty if it has no letter."""
-    return _EDGES.sub("", chunk.lower())
+    word = chunk.lower().strip(_MARKS)
+    return word if word.isalpha() else _EDGES.sub("", word)
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -43,15 +46,27 @@ class LanguageModel:
             own = counts[kinds == kind] + 0.5
             self.scores[kinds == kind] = np.log(own / own.sum(axis=0))
 
-    def score(self, word: str) -> np.ndarray:
-        """Log score per language: of the word if known, else of its longest known n-grams."""
+    def known_terms(self, word: str) -> list[int]:
+        """Rows that score a word: its own if known, else those of its longest known n-grams."""
         if (known := self.rows.get(f"w{word}")) is not None:
-            return self.scores[known]
+            return [known]
         for size in range(LONGEST, 0, -1):
             found = [row for gram in grams(word, size) if (row := self.rows.get(f"{size}{gram}")) is not None]
             if found:
-                return self.scores[found].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return found
+        return []
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log score per word and language; a word of which nothing is known scores 0 for all."""
+        found = [self.known_terms(word) if word else [] for word in words]
+        sizes = np.array([len(rows) for rows in found], np.int64)
+        out = np.zeros((len(words), len(self.languages)), np.float32)
+        if sizes.any():
+            rows = np.fromiter((row for rows in found for row in rows), np.int64, int(sizes.sum()))
+            some = np.flatnonzero(sizes)
+            starts = (np.cumsum(sizes) - sizes)[some]
+            out[some] = np.add.reduceat(self.scores[rows], starts) / sizes[some, None]
+        return out
 
 
 def _sampled(rows: DataFrame, limit: int) -> DataFrame:
@@ -112,27 +127,31 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
 
     @F.arrow_udf("lang_pred string, score double")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, known, rows = shared.value, {}, []
+        model, known, table = shared.value, {}, None
         for texts in batches:
             out = []
-            for text in (text for at in range(0, len(texts), 512) for text in texts.slice(at, 512).to_pylist()):
-                if not model.languages or not letter.search(text or ""):
-                    out.append((UNKNOWN, 0.0))
-                    continue
-                if len(known) > REMEMBERED:
-                    known, rows = {}, []
-                chunks = text.split()
-                for chunk in set(chunks).difference(known):
-                    word = clean_word(chunk)
-                    known[chunk] = len(rows)
-                    rows.append(model.score(word) if word else np.zeros(len(model.languages), np.float32))
-                uses = Counter(map(known.__getitem__, chunks))
-                total = np.array(list(uses.values()), np.float64) @ np.array([rows[i] for i in uses], np.float64)
-                total /= math.sqrt(len(chunks))  # words of a text are not independent
-                odds = np.exp(total - total.max())
-                best = int(odds.argmax())
-                out.append((model.languages[best], float(odds[best] / odds.sum())))
-            yield pa.StructArray.from_arrays([pa.array([x for x, _ in out], pa.string()), pa.array([y for _, y in out], pa.float64())], ["lang_pred", "score"])
+            for at in range(0, len(texts), 512):
+                part = texts.slice(at, 512).to_pylist()
+                split = [text.split() if model.languages and letter.search(text or "") else [] for text in part]
+                new = list({chunk for chunks in split for chunk in chunks if chunk not in known})
+                if table is None or len(known) + len(new) > len(table):
+                    known = {}
+                    new = list({chunk for chunks in split for chunk in chunks})
+                    table = np.zeros((max(REMEMBERED, len(new)), len(model.languages)), np.float32)
+                table[len(known) : len(known) + len(new)] = model.score([clean_word(chunk) for chunk in new])
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                for chunks in split:
+                    if not chunks:
+                        out.append((UNKNOWN, 0.0))
+                        continue
+                    uses = np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))
+                    total = table[uses].sum(0, dtype=np.float64) / math.sqrt(len(chunks))  # words are not independent
+                    odds = np.exp(total - total.max())
+                    best = int(odds.argmax())
+                    out.append((model.languages[best], float(odds[best] / odds.sum())))
+            yield pa.StructArray.from_arrays(
+                [pa.array([x for x, _ in out], pa.string()), pa.array([y for _, y in out], pa.float64())], ["lang_pred", "score"]
+            )
 
     marked = documents.drop("lang_pred", "score").withColumn("guess", guess(text_col))
     return marked.select("*", "guess.lang_pred", "guess.score").drop("guess")
