@@ -10,8 +10,8 @@ Spark settings come from ``spark-submit`` / ``spark-defaults``; set
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
-from stockframe import DEFAULT_TODAY
 from stockframe.session import build_session
 
 
@@ -23,7 +23,7 @@ def main(argv=None) -> None:
     monitor = commands.add_parser("monitor", help="build, write and report the six monthly datasets")
     monitor.add_argument("--root", required=True, help="folder holding <table>.parquet")
     monitor.add_argument("--output", required=True, help="folder for the dataset tables")
-    monitor.add_argument("--today", default=DEFAULT_TODAY)
+    monitor.add_argument("--today", default=dt.date.today().isoformat(), help="as-of date; the current date by default")
     sql = commands.add_parser("sql", help="run one SQL file over the registered tables")
     sql.add_argument("path")
     sql.add_argument("--root", required=True)
@@ -37,12 +37,10 @@ def main(argv=None) -> None:
 
         run_monitor(spark, args.root, args.today, args.output).show(truncate=False)
     else:
-        from stockframe.plans.datasets import register_sources
-        from stockframe.sources.sql_files import run_sql_file
+        from stockframe.sources.sql_files import sql_file_query
 
-        register_sources(spark, args.root)
         params = dict(p.split("=", 1) for p in args.param)
-        result = run_sql_file(spark, args.path, params)
+        result = sql_file_query(spark, args.root, args.path, params)
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:

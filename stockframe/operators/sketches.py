@@ -1,58 +1,11 @@
-"""Bounded-memory summaries: heavy hitters and seeded sampling."""
+"""Seeded sampling."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Weighted Misra-Gries summary of one partition, for non-negative weights.
-
-    Keeps at most ``capacity`` counters; each counter underestimates its
-    key's weight by at most (partition weight) / (capacity + 1).
-    """
-    counters = pd.Series(dtype="float64")
-    for batch in batches:
-        if batch.empty:
-            continue
-        weights = batch.groupby("key", sort=False)["weight"].sum()
-        counters = counters.add(weights, fill_value=0.0)
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
-    yield pd.DataFrame({"key": counters.index.astype(object), "weight": counters.to_numpy()})
-
-
-def heavy_hitters(df: DataFrame, key: str, weight: str, capacity: int = 5000) -> DataFrame:
-    """Approximate total weight of the heaviest keys, in one pass per partition.
-
-    Positive and negative weights are summarised separately (Misra-Gries
-    needs non-negative updates) and the estimate is their difference. Each
-    partition keeps at most ``capacity`` counters per sign; summaries are
-    merged by a small aggregation. With W the total absolute weight, the
-    estimate of any key is off by at most W / (capacity + 1).
-    """
-    signed = df.select(
-        F.col(key).alias("key"),
-        F.when(F.col(weight) > 0, F.col(weight)).otherwise(F.lit(0)).cast("double").alias("_pos"),
-        F.when(F.col(weight) < 0, -F.col(weight)).otherwise(F.lit(0)).cast("double").alias("_neg"),
-    )
-    schema = "key STRING, weight DOUBLE"
-    positive = signed.select("key", F.col("_pos").alias("weight")).where("weight > 0").mapInPandas(
-        lambda it: _misra_gries(it, capacity), schema
-    )
-    negative = signed.select("key", F.col("_neg").alias("weight")).where("weight > 0").mapInPandas(
-        lambda it: _misra_gries(it, capacity), schema
-    )
-    merged = positive.unionByName(negative.select("key", (-F.col("weight")).alias("weight")))
-    return merged.groupBy("key").agg(F.sum("weight").alias("estimate"))
-
-
 def seeded_uniform(key: Column, seed: int) -> Column:
     """A uniform draw in [0, 1) that depends only on ``key`` and ``seed``.
 

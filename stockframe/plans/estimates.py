@@ -7,43 +7,27 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.functions.channels import channel_group
-from stockframe.operators.sketches import heavy_hitters, seeded_uniform
+from stockframe.operators.tables import write_table
+from stockframe.operators.sketches import seeded_uniform
 from stockframe.plans.datasets import current_order_lines, sale_lines
 from stockframe.sources.tables import read_table
 
 SAMPLE_SEED = 20251028
 
 
-def approx_distinct_skus(
-    spark: SparkSession, root: str, exact_below: int = 200, rsd: float = 0.02
-) -> DataFrame:
+def approx_distinct_skus(spark: SparkSession, root: str, lg_entries: int = 13) -> DataFrame:
     """Approximate distinct SKUs ordered per channel group and order month.
 
-    HyperLogLog++ sketches (relative error ``rsd``) run with map-side partial
-    aggregation. Cells whose estimate is below ``exact_below`` are recounted
-    exactly: the cell keys are few (groups x months), so only the rows of
-    small cells are de-duplicated.
+    One scan fills a theta sketch per cell. Sketches are exact up to
+    ``2 ** lg_entries`` SKUs and about 1% off beyond.
     """
     rows = read_table(spark, root, "order_lines").select(
         channel_group("channel").alias("channel_group"),
         F.trunc(F.col("ordered_at").cast("date"), "month").alias("month"),
         "sku",
     )
-    sketch = rows.groupBy("channel_group", "month").agg(
-        F.approx_count_distinct("sku", rsd).alias("approx_skus")
-    )
-    small = sketch.where(F.col("approx_skus") < exact_below).select("channel_group", "month")
-    exact = (
-        rows.join(F.broadcast(small), ["channel_group", "month"])
-        .where(F.col("sku").isNotNull())
-        .select("channel_group", "month", "sku")
-        .distinct()
-        .groupBy("channel_group", "month")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, ["channel_group", "month"], "left").select(
-        "channel_group", "month", F.coalesce("_exact", "approx_skus").cast("bigint").alias("approx_skus")
-    )
+    distinct = F.theta_sketch_estimate(F.theta_sketch_agg("sku", lg_entries))
+    return rows.groupBy("channel_group", "month").agg(F.coalesce(distinct, F.lit(0)).cast("bigint").alias("approx_skus"))
 
 
 def _shipped_values(spark, root):
@@ -68,27 +52,17 @@ def approx_line_value_quantiles(spark: SparkSession, root: str, accuracy: int =
     )
 
 
-def approx_heavy_skus(
-    spark: SparkSession, root: str, share: float = 0.01, capacity: int = 5000
-) -> DataFrame:
-    """SKUs carrying at least ``share`` of all shipped units, from bounded summaries.
+def approx_heavy_skus(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """SKUs carrying at least ``share`` of all shipped units.
 
-    Estimates are within W / (capacity + 1) of the truth (W: total absolute
-    units); keys are kept when their estimate reaches ``share`` less that
-    bound, so no heavy SKU is missed.
+    One scan sums the units per SKU, combined before the shuffle; the sums are
+    written, and their total is taken from there.
     """
     lines = _shipped_values(spark, root).where(F.col("sku").isNotNull())
-    # Two scalars (total and total absolute units) computed by one aggregate.
-    total, absolute = lines.agg(F.sum("qty").cast("double"), F.sum(F.abs("qty")).cast("double")).first()
-    if not total:
-        return spark.createDataFrame([], "sku STRING, est_qty DOUBLE, est_share DOUBLE")
-    estimates = heavy_hitters(lines, "sku", "qty", capacity)
-    bound = absolute / (capacity + 1)
-    return estimates.where(F.col("estimate") >= F.lit(share * total - bound)).select(
-        F.col("key").alias("sku"),
-        F.col("estimate").alias("est_qty"),
-        (F.col("estimate") / F.lit(total)).alias("est_share"),
-    )
+    units = write_table(lines.groupBy("sku").agg(F.sum("qty").cast("double").alias("est_qty")), None, "sku-units")
+    total = units.agg(F.sum("est_qty")).first()[0] or 0.0
+    heavy = units.where((F.lit(total) != 0) & (F.col("est_qty") >= F.lit(share * total)))
+    return heavy.withColumn("est_share", F.col("est_qty") / F.nullif(F.lit(total), F.lit(0.0)))
 
 
 def sampled_revenue_estimate(

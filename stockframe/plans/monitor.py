@@ -13,8 +13,8 @@ those completed for another date, and ignores partial folders left by an
 interrupted write, so no dataset is missing, partial or doubled.
 
 The current-state order lines and purchase order lines are computed once per
-run and written below ``output_root/_current/<today>/`` so that the sales,
-revenue and stock statements do not each re-deduplicate the feeds.
+run and written to a folder of that run, so that the sales, revenue and stock
+statements do not each re-deduplicate the feeds; the folder goes when the run ends.
 """
 
 from __future__ import annotations
@@ -66,7 +66,16 @@ def run_monitor(
     """
     day = as_date(today).isoformat()
     output_root = (output_root or scratch_path(spark, "inventory_monitor")).rstrip("/")
-    register_sources(spark, root, materialize_current(spark, root, f"{output_root}/_current/{day}"))
+    snapshot = scratch_path(spark, "current")
+    try:
+        register_sources(spark, root, materialize_current(spark, root, snapshot))
+        return _build_datasets(spark, output_root, day, datasets)
+    finally:
+        register_sources(spark, root)  # the views read the feeds again
+        storage.delete(spark, snapshot)
+
+
+def _build_datasets(spark: SparkSession, output_root: str, day: str, datasets) -> DataFrame:
     rows = []
     for name in [n for n in DATASET_FILES if n in datasets]:
         record = completed_record(spark, output_root, name)

@@ -6,7 +6,8 @@ The table below ``table_root`` is a log-structured merge of the feed:
   rows of the batches that are not yet merged, then the list of those
   batch ids. A run counts only once its batch list has committed
   (``_SUCCESS``), so an interrupted merge leaves nothing visible and the
-  restart simply merges those batches again.
+  restart simply merges those batches again. The list has a digest of each
+  batch's rows: a batch that is delivered again with other rows is merged again.
 - ``base/v=<n>/``: optional compacted state (one row per line_id), with the
   list of batches it holds in ``base_log/v=<n>/``.
 
@@ -22,12 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockframe.operators.tables import write_table
 from stockframe.operators.versions import latest_version
 from stockframe.session import scratch_path
 from stockframe.sources import storage
 from stockframe.sources.tables import SCHEMAS, read_table
 
 BATCH_COLUMN = "batch_date"
+LOG_SCHEMA = f"{BATCH_COLUMN} STRING, digest STRING"
 ROW_SCHEMA = SCHEMAS["order_lines"]
 
 
@@ -49,7 +52,7 @@ def _base(spark: SparkSession, table_root: str):
     for number, path, done in reversed(storage.list_versions(spark, f"{table_root}/base")):
         if done and number in logs:
             folded = int(storage.read_text(spark, f"{logs[number]}/_FOLDED") or 0)
-            return spark.read.schema(ROW_SCHEMA).parquet(path), spark.read.parquet(logs[number]), folded
+            return spark.read.schema(ROW_SCHEMA).parquet(path), spark.read.schema(LOG_SCHEMA).parquet(logs[number]), folded
     return None, None, 0
 
 
@@ -57,12 +60,12 @@ def _parts(spark: SparkSession, table_root: str):
     base, base_log, folded = _base(spark, table_root)
     runs = _runs(spark, table_root, folded)
     run_rows = spark.read.schema(ROW_SCHEMA).parquet(*[f"{r}/rows" for r in runs]) if runs else None
-    run_log = spark.read.schema(f"{BATCH_COLUMN} STRING").parquet(*[f"{r}/batches" for r in runs]) if runs else None
+    run_log = spark.read.schema(LOG_SCHEMA).parquet(*[f"{r}/batches" for r in runs]) if runs else None
     return base, base_log, run_rows, run_log, runs
 
 
 def merged_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """Batch ids already merged (one row per batch), or None for a new table."""
+    """Deliveries already merged (batch id and digest of its rows), or None for a new table."""
     _, base_log, _, run_log, _ = _parts(spark, table_root)
     logs = [df for df in (base_log, run_log) if df is not None]
     if not logs:
@@ -88,17 +91,23 @@ def merge_batches(
 
     Within the merge only the latest version of each line is kept; against
     the table the latest version wins when it is read, so an older row never
-    replaces a newer one.
+    replaces a newer one. A batch that holds other rows than when it was last
+    merged counts as new; if none is new, nothing is written.
     """
     done = merged_batches(spark, table_root)
     typed = batches.withColumn(batch_column, F.col(batch_column).cast("string"))
-    pending = typed if done is None else typed.join(done.withColumnRenamed(BATCH_COLUMN, batch_column), batch_column, "left_anti")
+    rows = F.sum(F.xxhash64(*(name for name in typed.columns if name != batch_column)).cast("decimal(38,0)"))
+    log = typed.groupBy(F.col(batch_column).alias(BATCH_COLUMN)).agg(F.concat_ws(":", F.count("*"), rows).alias("digest"))
+    log = log if done is None else log.join(done, [BATCH_COLUMN, "digest"], "left_anti")
+    log = write_table(log, None, "pending-batches")
+    if log.isEmpty():
+        return
+    pending = typed.join(log.select(F.col(BATCH_COLUMN).alias(batch_column)), batch_column, "left_semi")
     runs = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, f"{table_root}/runs") if n.startswith("run=")]
     target = f"{table_root}/runs/run={max(runs, default=0) + 1:06d}"
     rows = latest_version(pending.drop(batch_column), ["line_id"], ["ingested_at"])
     rows.write.mode("overwrite").parquet(f"{target}/rows")
-    ids = pending.select(F.col(batch_column).alias(BATCH_COLUMN)).distinct()
-    ids.write.mode("overwrite").parquet(f"{target}/batches")
+    log.write.mode("overwrite").parquet(f"{target}/batches")
 
 
 def compact(spark: SparkSession, table_root: str) -> None:
@@ -125,26 +134,24 @@ def order_lines_upsert(
     root: str,
     table_root: str | None = None,
     batches_per_merge: int | None = None,
-    compact_after: bool = True,
+    compact_after: bool = False,
 ) -> DataFrame:
     """Merge the order feed's daily batches, in date order, into the keyed table.
 
     With ``batches_per_merge`` the pending days are merged that many at a
     time (one run each, earliest days first); by default all pending days go
-    into one run. Already merged days are skipped, so a restart resumes
-    where it stopped. Returns the keyed table.
+    into one run. Days merged with the same rows are skipped, so a restart
+    resumes where it stopped. ``compact_after`` also folds the runs into a new
+    base, which rewrites the table. Returns the keyed table.
     """
     table_root = (table_root or scratch_path(spark, "order_lines_state")).rstrip("/")
     batches = daily_batches(read_table(spark, root, "order_lines"))
     if batches_per_merge is None:
         merge_batches(spark, table_root, batches)
     else:
-        done = merged_batches(spark, table_root)
-        merged = set() if done is None else {r[0] for r in done.collect()}
         days = sorted(r[0] for r in batches.select(BATCH_COLUMN).distinct().collect())
-        pending = [d for d in days if d not in merged]
-        for start in range(0, len(pending), batches_per_merge):
-            chunk = pending[start : start + batches_per_merge]
+        for start in range(0, len(days), batches_per_merge):
+            chunk = days[start : start + batches_per_merge]
             merge_batches(spark, table_root, batches.where(F.col(BATCH_COLUMN).isin(chunk)))
     if compact_after:
         compact(spark, table_root)

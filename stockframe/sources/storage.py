@@ -32,6 +32,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself; a missing one is fine."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Small text file content, or None when the file does not exist."""
     fs, hpath = _fs(spark, path)

@@ -92,10 +92,11 @@ def _committed_deltas(spark: SparkSession, table_root: str, after: int) -> list[
 
 def _base(spark: SparkSession, table_root: str):
     """(base table or None, last batch id folded into it)."""
-    path = storage.current_version(spark, f"{table_root}/base")
-    if path is None:
-        return None, -1
-    return spark.read.schema(RESULT_SCHEMA).parquet(path), int(storage.read_text(spark, f"{path}/_BATCH") or -1)
+    for _, path, done in reversed(storage.list_versions(spark, f"{table_root}/base")):
+        # A base without its batch number comes from an interrupted compaction and does not count.
+        if done and (folded := storage.read_text(spark, f"{path}/_BATCH")):
+            return spark.read.schema(RESULT_SCHEMA).parquet(path), int(folded)
+    return None, -1
 
 
 def _state(spark: SparkSession, table_root: str):

@@ -63,17 +63,6 @@ def test_heavy_skus_bounds(spark, sf001):
     assert all(abs(got[s] - truth[s]) <= 0.001 * total for s in got)
 
 
-def test_heavy_hitters_with_tiny_capacity(spark):
-    from stockframe.operators.sketches import heavy_hitters
-
-    # Made-up keys: one key with half the weight, many light keys, some negative weights.
-    rows = [("hot", 5.0)] * 200 + [(f"k{i}", 1.0) for i in range(1000)] + [("hot", -2.0)] * 10
-    df = spark.createDataFrame(rows, "key STRING, w DOUBLE").repartition(4)
-    est = {r.key: r.estimate for r in heavy_hitters(df, "key", "w", capacity=20).collect()}
-    total_abs = 200 * 5 + 1000 + 20
-    assert abs(est["hot"] - 980.0) <= total_abs / 21
-
-
 def test_sample_repeats_and_estimates(spark, sf001):
     a = estimates.sampled_revenue_estimate(spark, sf001)
     b = estimates.sampled_revenue_estimate(spark, sf001.rstrip("/") + "/")

@@ -128,3 +128,37 @@ def test_run_on_empty_tables_reports_zero_rows(spark, tmp_path):
     assert sorted((r.dataset, r.n_rows, r.n_cols) for r in report.collect()) == sorted(
         [("sales", 0, 4), ("revenue", 0, 4), ("purchase", 0, 3), ("purchase_plan", 0, 3), ("invent_eom", 0, 3), ("transfer", 0, 5)]
     )
+
+
+def test_upsert_merges_a_later_delivery_of_the_same_day(spark, tmp_path):
+    """Made-up feed: one day grows by a line and a correction after it was merged."""
+    from pyspark.sql import functions as F
+
+    from stockframe.sources.tables import SCHEMAS
+
+    schema = spark.createDataFrame([], SCHEMAS["order_lines"]).schema
+
+    def feed(*lines):
+        rows = spark.createDataFrame(lines, "line_id long, qty int, at string")
+        typed = [F.col(f.name) if f.name in ("line_id", "qty") else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+        typed = [F.col("at").cast("timestamp_ntz").alias("ingested_at") if f.name == "ingested_at" else c for f, c in zip(schema, typed)]
+        return upsert.daily_batches(rows.select(*typed))
+
+    table = str(tmp_path / "state")
+    morning = [(1, 5, "2025-01-02 08:00:00")]
+    upsert.merge_batches(spark, table, feed(*morning))
+    both = feed(*morning, (1, 7, "2025-01-02 18:00:00"), (2, 3, "2025-01-02 18:00:00"))
+    upsert.merge_batches(spark, table, both)
+    assert {(r.line_id, r.qty) for r in upsert.current_table(spark, table).collect()} == {(1, 7), (2, 3)}
+    runs = len(list((tmp_path / "state" / "runs").iterdir()))
+    upsert.merge_batches(spark, table, both)
+    assert len(list((tmp_path / "state" / "runs").iterdir())) == runs
+
+
+def test_stock_snapshot_of_an_earlier_day_has_no_later_count(spark, sf0001, tmp_path):
+    from stockframe.plans import current
+
+    current.stock_counts_latest(spark, sf0001, "2025-10-28", str(tmp_path))
+    earlier = current.stock_counts_latest(spark, sf0001, "2025-06-30", str(tmp_path))
+    assert earlier.where("counted_on > DATE '2025-06-30'").isEmpty()
+    assert earlier.count() == current.stock_counts_latest(spark, sf0001, "2025-06-30").count()
