@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockframe import DEFAULT_TODAY
 from stockframe.functions.channels import channel_group
+from stockframe.operators.tables import write_table
 from stockframe.plans.datasets import as_date, current_order_lines
 from stockframe.sources.tables import read_table
 
@@ -53,11 +54,11 @@ def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def return_risk_model(
@@ -65,7 +66,7 @@ def return_risk_model(
 ) -> DataFrame:
     """Return probability for lines shipped from ``train_before`` through ``today``,
     from a logistic regression trained on lines shipped before it."""
-    lines = labelled_lines(spark, root)
+    lines = write_table(labelled_lines(spark, root), None, "return_features")
     train = lines.where(F.col("ship_date") < F.lit(train_before))
     score = lines.where(F.col("ship_date").between(F.lit(train_before), F.lit(as_date(today))))
     model = return_pipeline().fit(train)

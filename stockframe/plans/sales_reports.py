@@ -246,12 +246,14 @@ def return_rate_monthly(spark: SparkSession, root: str, today=DEFAULT_TODAY) ->
         & F.col("shipped_at").isNotNull()
         & (F.col("shipped_at").cast("date") <= F.lit(as_date(today)))
     )
-    with_category = lines.join(_skus(spark, root, "category"), "sku", "left")
-    per_cell = with_category.groupBy(
-        "category", F.trunc(F.col("shipped_at").cast("date"), "month").alias("month")
-    ).agg(
-        F.sum("qty").cast("double").alias("shipped_qty"),
-        F.sum(F.when(F.col("status") == "returned", F.col("qty")).otherwise(F.lit(0))).cast("double").alias("returned_qty"),
+    # Summed per SKU first, so that the join meets each SKU once a month however much it sells.
+    per_sku = lines.groupBy("sku", F.trunc(F.col("shipped_at").cast("date"), "month").alias("month")).agg(
+        F.sum("qty").alias("shipped"),
+        F.sum(F.when(F.col("status") == "returned", F.col("qty")).otherwise(F.lit(0))).alias("returned"),
+    )
+    per_cell = per_sku.join(_skus(spark, root, "category"), "sku", "left").groupBy("category", "month").agg(
+        F.sum("shipped").cast("double").alias("shipped_qty"),
+        F.sum("returned").cast("double").alias("returned_qty"),
     )
     return per_cell.withColumn(
         "return_rate",

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Mapping
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 _ISO_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
@@ -73,6 +75,23 @@ def run_sql_file(
     return spark.sql(text, args=args) if args else spark.sql(text)
 
 
+def load_sql_files(
+    spark: SparkSession, files: Mapping[str, str | Path], params: dict[str, Any] | None = None
+) -> dict[str, DataFrame]:
+    """Run one SQL file per dataset name with shared parameters.
+
+    Returns the lazy results by name. A file that cannot be read or analysed
+    raises a ``ValueError`` that names its dataset.
+    """
+    frames = {}
+    for name, path in files.items():
+        try:
+            frames[name] = run_sql_file(spark, path, params)
+        except (OSError, UnicodeDecodeError, PySparkException) as error:
+            raise ValueError(f"dataset {name!r} ({path}): {error}") from error
+    return frames
+
+
 def sql_file_query(
     spark: SparkSession,
     root: str,

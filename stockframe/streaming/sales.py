@@ -13,7 +13,8 @@ a folder counts once its write has committed (``_SUCCESS``), so a restarted
 batch either finds its folder committed and skips it, or rewrites it from
 scratch: every batch is applied exactly once and each batch writes only its
 own keys. The result is the committed base version plus the later deltas,
-summed per key; ``compact`` folds the deltas into a new base. A key is kept
+summed per key; ``compact``, which the job also calls from time to time, folds
+the deltas into a new base. A key is kept
 while at least one current sale line contributes to it.
 """
 
@@ -133,17 +134,26 @@ def start_sales_monthly(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ):
-    """Start the streaming job; returns the StreamingQuery."""
+    """Start the streaming job; returns the StreamingQuery.
+
+    After every ``compact_every`` micro-batches the delta log is folded into
+    the base table, so that reading the result stays cheap.
+    """
     feed = feed_stream(spark, "order_lines", landing, max_files_per_trigger).select(
         "line_id", "ingested_at", "sku", "channel", "shipped_at", "qty", "status"
     )
     deltas = feed.groupBy("line_id").applyInPandasWithState(
         line_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    writer = deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: apply_deltas(batch.sparkSession, table_root, batch, batch_id)
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_deltas(batch.sparkSession, table_root, batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_root)
+
+    writer = deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -204,3 +204,24 @@ def test_shapes_report_empty_tables(spark, tmp_path):
         "warehouses": (0, 7), "skus": (0, 11), "order_lines": (0, 12), "purchase_orders": (0, 13),
         "transfers": (0, 8), "stock_counts": (0, 7), "partner_reports": (0, 8),
     }
+
+
+def test_month_start_reads_further_formats(spark):
+    rows = spark.createDataFrame([("31.03.2024",), ("Feb 2024",), ("2024-01",), ("32.03.2024",), (None,)], "x STRING")
+    got = [r[0] for r in rows.select(month_start("x", formats=["dd.MM.yyyy", "MMM yyyy"])).collect()]
+    assert got == [dt.date(2024, 3, 1), dt.date(2024, 2, 1), dt.date(2024, 1, 1), None, None]
+
+
+def test_sql_files_load_by_name(spark, tmp_path):
+    from stockframe.sources.sql_files import load_sql_files
+
+    (tmp_path / "a.sql").write_text("SELECT :d AS day")
+    (tmp_path / "b.sql").write_text("SELECT id FROM range(3) WHERE id < :n")
+    (tmp_path / "bad.sql").write_text("SELECT * FROM no_such_table")
+    files = {"days": tmp_path / "a.sql", "ids": tmp_path / "b.sql"}
+    frames = load_sql_files(spark, files, {"d": "2025-10-28", "n": 2})
+    assert frames["days"].first()[0] == dt.date(2025, 10, 28)
+    assert frames["ids"].count() == 2
+    for broken in ("bad.sql", "missing.sql"):
+        with pytest.raises(ValueError, match="stock"):
+            load_sql_files(spark, files | {"stock": tmp_path / broken}, {"d": "2025-10-28", "n": 2})
