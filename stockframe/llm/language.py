@@ -70,9 +70,8 @@ class LanguageModel:
 
 
 def _sampled(rows: DataFrame, limit: int) -> DataFrame:
-    """At most about ``limit`` rows, chosen by a hash of the text."""
-    share = min(1.0, limit / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """At most about ``limit`` rows, chosen one by one, so that many copies of a text count no more than other rows."""
+    return rows.sample(min(1.0, limit / max(1, rows.count())), seed=5)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:

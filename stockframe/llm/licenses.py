@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockframe.llm.corpus import read_table
+from stockframe.operators.tables import write_table
 
 #: Notices by licence family, as their authors ask users to write them.
 TEMPLATES = {
@@ -27,8 +28,10 @@ TEMPLATES = {
 #: Openings that stand before a notice in practice; they make the training rows vary.
 OPENINGS = ["", "Copyright 2020 the authors. ", "This document is ", "All content on this page: ", "Note: ", "(c) 2019. "]
 UNKNOWN = "unknown"
-#: Corpus paragraphs that teach the unknown class, at most; and the hashed feature space.
-BACKGROUND_ROWS, FEATURES = 4_000, 1 << 14
+#: Texts whose paragraphs teach the unknown class, about how many of these paragraphs
+#: are used, and the hashed feature space.
+BACKGROUND_TEXTS, BACKGROUND_ROWS, FEATURES = 1_000, 4_000, 1 << 14
+SEED = 11
 #: Share of a template's word pairs that a paragraph must hold to confirm a prediction.
 CONFIRMED = 0.8
 
@@ -38,9 +41,33 @@ def _words(text: Column) -> Column:
 
 
 def paragraphs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that holds a word: doc_id, paragraph (from 0), line, words."""
-    lines = documents.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "line"))
-    return lines.withColumn("words", _words(F.col("line"))).where(F.size("words") > 0)
+    """Every line of every text: doc_id, paragraph (from 0), line."""
+    return documents.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "line"))
+
+
+def ordinary_paragraphs(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """A bounded sample of paragraphs that are no notices, written as a table: line, words."""
+    texts = documents.select(F.col(text_col).alias("text"))
+    texts = texts.sample(min(1.0, BACKGROUND_TEXTS / max(1, documents.count())), seed=SEED)
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("words", _words(F.col("line")))
+    lines = write_table(lines.where(F.size("words") > 0), None, "paragraphs")
+    lines = lines.sample(min(1.0, BACKGROUND_ROWS / max(1, lines.count())), seed=SEED)
+    legal = F.exists("words", lambda w: w.isin("license", "licensed", "licence", "copyright", "redistribution"))
+    like = F.greatest(*[template_similarity(F.col("words"), F.lit(family)) for family in TEMPLATES])
+    return write_table(lines.where(~legal & (like < 0.5)), None, "ordinary-paragraphs")
+
+
+def cue_words(ordinary: DataFrame) -> list[str]:
+    """The third of each template's words that ordinary paragraphs use least.
+
+    A paragraph without any of them lacks more than a fifth of the word pairs
+    of every template, so no template can confirm it.
+    """
+    templates = [set(_split(text)) for texts in TEMPLATES.values() for text in texts]
+    used = ordinary.select(F.explode("words").alias("word")).where(F.col("word").isin(*set().union(*templates)))
+    counts = {row.word: row["count"] for row in used.groupBy("word").count().collect()}
+    rarest = [sorted(words, key=lambda w: (counts.get(w, 0), w))[: -(-len(words) // 3)] for words in templates]
+    return sorted(set().union(*rarest))
 
 
 class LicenseModel:
@@ -62,20 +89,17 @@ class LicenseModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("margin") * slope + base)))
 
 
-def train(lines: DataFrame) -> LicenseModel:
-    """Learn families from the templates and the unknown class from ``lines`` (columns line, words).
+def train(ordinary: DataFrame) -> LicenseModel:
+    """Learn families from the templates and the unknown class from ``ordinary`` paragraphs (column words).
 
-    About ``BACKGROUND_ROWS`` lines are used, chosen by hash. Half of all rows
-    train the classifier; its margins on the other half calibrate it.
+    Half of all rows train the classifier; its margins on the other half calibrate it.
     """
-    spark = lines.sparkSession
+    spark = ordinary.sparkSession
     families = [UNKNOWN, *TEMPLATES]
     notices = [(opening + text, float(families.index(family))) for family, texts in TEMPLATES.items() for text in texts for opening in OPENINGS]
-    known = spark.createDataFrame(notices, "line string, label double").withColumn("words", _words(F.col("line")))
-    share = min(1.0, BACKGROUND_ROWS / max(1, lines.count()))
-    other = lines.where(F.pmod(F.xxhash64("line"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    plain = other.where(~F.exists("words", lambda w: w.isin("license", "licensed", "licence", "copyright", "redistribution")))
-    rows = known.select("words", "label").union(plain.select("words", F.lit(0.0))).withColumn("fold", F.pmod(F.xxhash64("words", "label"), F.lit(2))).cache()
+    known = spark.createDataFrame(notices, "line string, label double").select(_words(F.col("line")).alias("words"), "label")
+    rows = known.union(ordinary.select("words", F.lit(0.0))).withColumn("fold", F.pmod(F.xxhash64("words", "label"), F.lit(2)))
+    rows = write_table(rows.coalesce(4), None, "licence-training")
     features = Pipeline(
         stages=[
             NGram(n=2, inputCol="words", outputCol="pairs"),
@@ -91,7 +115,6 @@ def train(lines: DataFrame) -> LicenseModel:
     judged = model.score(rows.where("fold = 1")).withColumn("right", (F.col("label") == F.col("best")).cast("double"))
     margins = VectorAssembler(inputCols=["margin"], outputCol="x").transform(judged.select("margin", "right"))
     model.calibration = LogisticRegression(featuresCol="x", labelCol="right", regParam=1e-4, family="binomial").fit(margins)
-    rows.unpersist()
     return model
 
 
@@ -104,21 +127,30 @@ def template_similarity(words: Column, family: Column) -> Column:
     return F.when(F.size(words) > 1, F.array_max(shares)).otherwise(0.0)
 
 
+def _split(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
 def _pairs(text: str) -> list[str]:
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    words = _split(text)
     return sorted({" ".join(pair) for pair in zip(words, words[1:])})
 
 
 def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence paragraphs: doc_id, paragraph, license, probability, similarity.
 
-    A paragraph is a line. Those more likely unknown than licensed, by the
-    calibrated probability, are left out; predictions that no template of the
-    family confirms are reported as ``unknown``. Null and empty texts have no
-    paragraph. Repeated rows are each reported; other columns are ignored.
+    A paragraph is a line. Only those that hold a cue word of some template are
+    scored, as no other can be confirmed. Those more likely unknown than
+    licensed, by the calibrated probability, are left out; predictions that no
+    template of the family confirms are reported as ``unknown``. Null and empty
+    texts have no paragraph. Repeated rows are each reported; other columns are
+    ignored.
     """
+    ordinary = ordinary_paragraphs(documents, text_col)
+    model, cues = train(ordinary), cue_words(ordinary)
     lines = paragraphs(documents, id_col, text_col)
-    model = train(lines)
+    lines = lines.where(F.exists(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), lambda w: w.isin(*cues)))
+    lines = lines.withColumn("words", _words(F.col("line")))
     names = F.array(*map(F.lit, model.families))
     likely = model.score(lines).withColumn("probability", model.probability()).where("probability >= 0.5")
     likely = likely.withColumn("family", names[F.col("best").cast("int")])

@@ -103,12 +103,11 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int | None, i
     """``doc_id`` and its ``ids`` as little-endian integers of 16 bits where the vocabulary allows, else 32."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
-        kind = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        encoder = WordEncoder(tokenizer, narrow=True)
+        end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
         for batch in slices(batches):
-            ids = [np.frombuffer(raw + end, "<u4").astype(kind).tobytes() for raw in encoder.encode(batch.column(1).to_pylist())]
-            width = pa.array([int(kind[-1])] * len(ids), pa.int32())
+            ids = [raw + end for raw in encoder.encode(batch.column(1).to_pylist())]
+            width = pa.array([int(encoder.kind[-1])] * len(ids), pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), width], ["doc_id", "ids", "width"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), text_col)

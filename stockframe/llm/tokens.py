@@ -21,18 +21,21 @@ class WordEncoder:
 
     Only for vocabularies that drop white space and never join words across
     it, as ``word_bpe`` files do: the ids then equal those of the whole text.
-    At most ``max_words`` words are remembered.
+    At most about ``max_words`` words are remembered. ``narrow`` asks for ids of
+    16 bits, which ``kind`` then names if the vocabulary allows them.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000) -> None:
+    def __init__(self, path: str, max_words: int = 600_000, narrow: bool = False) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
+        self.kind = "<u2" if narrow and self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        raw = np.array(coded.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words) + 1)) * 4
+        ids = np.array(coded.ids, self.kind)
+        raw = ids.tobytes()
+        ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words) + 1)) * ids.itemsize
         self.known.update((word, raw[a:b]) for word, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
 
     @staticmethod
@@ -43,19 +46,27 @@ class WordEncoder:
         return (stem.lower() if stem.isascii() and "<|" not in stem else stem), tail
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
-        split = [self._words(text or "") for text in texts]
+        """Little-endian unsigned ids of each text, as ``kind`` says; a null text has none."""
+        if len(self.known) > self.max_words:
+            self.known.clear()
+        out = []
+        for text in texts:
+            words = self._words(text or "")
+            try:
+                out.append(b"".join(map(self.known.__getitem__, words)))
+            except KeyError:
+                self._learn_new(set(words).difference(self.known))
+                out.append(b"".join(map(self.known.__getitem__, words)))
+        return out
+
+    def _learn_new(self, new: set[str]) -> None:
         known = self.known
-        if len(known) > self.max_words:
-            known.clear()
-        new = {word for words in split for word in words if word not in known}
         parts = {word: self._parts(word) for word in new}
         plain = {part for pair in parts.values() for part in pair if part and part not in known}
         if plain:
             self._learn(list(plain))
         for word, (stem, tail) in parts.items():
             known[word] = known[stem] + known[tail] if tail else known[stem]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     @staticmethod
     def _words(text: str) -> list[str]:
