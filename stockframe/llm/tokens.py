@@ -49,15 +49,9 @@ class WordEncoder:
         """Little-endian unsigned ids of each text, as ``kind`` says; a null text has none."""
         if len(self.known) > self.max_words:
             self.known.clear()
-        out = []
-        for text in texts:
-            words = self._words(text or "")
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                self._learn_new(set(words).difference(self.known))
-                out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+        split = [self._words(text or "") for text in texts]
+        self._learn_new(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn_new(self, new: set[str]) -> None:
         known = self.known
