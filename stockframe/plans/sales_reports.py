@@ -319,6 +319,48 @@ def abc_classification(
     )
 
 
+def sku_abc_by_channel(
+    spark: SparkSession, root: str, today=DEFAULT_TODAY, a_share: float = 0.80, b_share: float = 0.95
+) -> DataFrame:
+    """Pareto class per SKU inside each channel group, over the last twelve complete months.
+
+    One global sort by group and revenue numbers all rows; what lies before a
+    group is then taken off, so a group with most SKUs is never one task.
+    Revenue is summed as decimals and so exactly.
+    """
+    last = last_complete_month(today)
+    revenue = (
+        revenue_monthly(spark, root, today)
+        .where(F.col("month").between(F.lit(add_months(last, -11)), F.lit(last)))
+        .groupBy(channel_group("channel").alias("channel_group"), "sku")
+        .agg(F.sum(F.col("amount").cast("decimal(20,2)")).alias("revenue"))
+        .where(F.col("revenue") > 0)
+    )
+    ranked = global_running(
+        revenue,
+        [F.asc("channel_group"), F.desc("revenue"), F.asc("sku")],
+        position="_place",
+        running_sums={"_cum": "revenue"},
+        first_position=1,
+    )
+    groups = ranked.groupBy("channel_group").agg(
+        (F.min("_place") - 1).alias("_rows_before"), F.sum("revenue").alias("_total"), F.max("_cum").alias("_end")
+    )
+    # One row per channel group, of which there are five.
+    placed = ranked.join(F.broadcast(groups), "channel_group")
+    upto = F.col("_cum") - (F.col("_end") - F.col("_total"))
+    total = F.col("_total").cast("double")
+    before = (upto - F.col("revenue")).cast("double") / total
+    return placed.select(
+        "channel_group",
+        "sku",
+        F.col("revenue").cast("double").alias("revenue"),
+        (F.col("_place") - F.col("_rows_before")).cast("int").alias("rank"),
+        (upto.cast("double") / total).alias("cum_share"),
+        F.when(before < a_share, "A").when(before < b_share, "B").otherwise("C").alias("abc"),
+    )
+
+
 def purchase_vs_sales_balance(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
     """Units received against units sold per SKU over the last twelve complete months."""
     from stockframe.plans.datasets import purchase_monthly
@@ -490,6 +532,16 @@ SELECT sku, revenue, CAST(rnk AS INTEGER) AS rank, cum / total AS cum_share,
   CASE WHEN (cum - revenue) / total < 0.80 THEN 'A' WHEN (cum - revenue) / total < 0.95 THEN 'B' ELSE 'C' END AS abc
 FROM k"""
 
+SKU_ABC_BY_CHANNEL_SQL = f"""WITH {_REV},
+r AS (SELECT {_CG} AS channel_group, sku, sum(CAST(amount AS DECIMAL(20, 2))) AS revenue FROM revenue
+  WHERE month BETWEEN DATE '2024-10-01' AND DATE '2025-09-01' GROUP BY ALL HAVING sum(CAST(amount AS DECIMAL(20, 2))) > 0),
+k AS (SELECT *, row_number() OVER w AS rnk, CAST(sum(revenue) OVER w AS DOUBLE) AS cum,
+  CAST(sum(revenue) OVER w - revenue AS DOUBLE) AS before, CAST(sum(revenue) OVER (PARTITION BY channel_group) AS DOUBLE) AS total
+  FROM r WINDOW w AS (PARTITION BY channel_group ORDER BY revenue DESC, sku COLLATE "binary" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT channel_group, sku, CAST(revenue AS DOUBLE) AS revenue, CAST(rnk AS INTEGER) AS rank, cum / total AS cum_share,
+  CASE WHEN before / total < 0.80 THEN 'A' WHEN before / total < 0.95 THEN 'B' ELSE 'C' END AS abc
+FROM k"""
+
 PURCHASE_VS_SALES_BALANCE_SQL = f"""WITH {_SALES}, {_c.purchase_cte()},
 p AS (SELECT sku, sum(qty) AS received FROM purchase WHERE month BETWEEN DATE '2024-10-01' AND DATE '2025-09-01' GROUP BY sku),
 s AS (SELECT sku, sum(qty) AS sold FROM sales WHERE month BETWEEN DATE '2024-10-01' AND DATE '2025-09-01' GROUP BY sku)

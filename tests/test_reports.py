@@ -24,6 +24,7 @@ CASES = [
     (sr.cancellation_rate, sr.CANCELLATION_RATE_SQL),
     (sr.warehouse_sales_monthly, sr.WAREHOUSE_SALES_MONTHLY_SQL),
     (sr.abc_classification, sr.ABC_CLASSIFICATION_SQL),
+    (sr.sku_abc_by_channel, sr.SKU_ABC_BY_CHANNEL_SQL),
     (sr.purchase_vs_sales_balance, sr.PURCHASE_VS_SALES_BALANCE_SQL),
     (sr.category_rollup, sr.CATEGORY_ROLLUP_SQL),
     (sr.channel_category_cube, sr.CHANNEL_CATEGORY_CUBE_SQL),
