@@ -1,61 +1,17 @@
-"""Approximate nearest neighbours by multiprobe p-stable hashing."""
+"""Nearest neighbours by comparing blocks of queries with blocks of vectors."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stockframe.llm.corpus import read_table
 
-#: Hash tables, buckets visited in each, bucket width in units of the root-mean-square length.
-TABLES, PROBES, WIDTH = 8, 24, 2.5
-#: Rows of vectors that one task compares at a time, and vectors of one bucket kept together.
-SHARD_ROWS, CHUNK_ROWS = 20_000, 2_000
-SEED = 7
-
-
-def hash_count(rows: int) -> int:
-    """Projections per table: more for more vectors, so that buckets stay small."""
-    return max(0, round(1.2 * math.log2(max(rows, 1) / 500)))
-
-
-class Projections:
-    """``TABLES`` hash functions of ``count`` Gaussian projections each."""
-
-    def __init__(self, size: int, count: int, width: float) -> None:
-        rng = np.random.default_rng(SEED)
-        self.axes = rng.normal(size=(TABLES, size, count)) / width
-        self.shifts = rng.uniform(size=(TABLES, count))
-        self.mix = rng.integers(1, 2**62, size=count) * 2 + 1
-
-    def places(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        return vectors @ self.axes[table] + self.shifts[table]
-
-    def keys(self, cells: np.ndarray) -> np.ndarray:
-        """One 64-bit key per row of cell numbers."""
-        return (cells.astype(np.int64) * self.mix).sum(-1)
-
-    def probes(self, place: np.ndarray) -> np.ndarray:
-        """Keys of the ``PROBES`` buckets most likely to hold neighbours, best first.
-
-        The nearer the query lies to a cell's edge, the likelier a neighbour is
-        behind it; a bucket's cost is the sum of squared distances to it.
-        """
-        cell = np.floor(place)
-        inside = place - cell
-        costs, moves = np.zeros(1), np.zeros((1, 0))
-        for x in inside:
-            step = np.array([0.0, -1, 1, -2, 2])
-            own = np.array([0.0, x, 1 - x, 1 + x, 2 - x]) ** 2
-            every = (costs[:, None] + own).ravel()
-            best = np.argsort(every, kind="stable")[:PROBES]
-            moves = np.column_stack([moves[best // 5], step[best % 5]])
-            costs = every[best]
-        return self.keys(cell + moves)
+#: Numbers that a block of vectors holds at most, and the least number of blocks of stored vectors.
+BLOCK_NUMBERS, LEAST_BLOCKS = 2**23, 32
+#: Queries that are compared with a block at a time.
+QUERIES_AT_ONCE = 64
 
 
 def usable(vector: Column) -> Column:
@@ -64,82 +20,75 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _keyed(rows: DataFrame, hashes: Projections, probe: bool) -> DataFrame:
-    """Rows (id, vec) once for each bucket: their own, or with ``probe`` those to visit."""
+def closest(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (query, vector) of pairs that include the ``count`` nearest vectors of each query, and a few more.
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vectors = np.stack(batch.vec.to_numpy()).astype(np.float64) if len(batch) else None
-            for table in range(TABLES if len(batch) else 0):
-                places = hashes.places(vectors, table)
-                if probe:
-                    keys = [hashes.probes(place) for place in places]
-                    at = np.repeat(np.arange(len(batch)), [len(k) for k in keys])
-                    keys = np.concatenate(keys)
-                else:
-                    at, keys = np.arange(len(batch)), hashes.keys(np.floor(places))
-                yield pd.DataFrame({"tab": table, "bucket": keys, "id": batch.id.to_numpy()[at], "vec": batch.vec.to_numpy()[at]})
-
-    return rows.mapInPandas(run, "tab int, bucket long, id long, vec array<float>")
+    The ``count``-th smallest of the minima of disjoint runs of vectors bounds
+    the distance of the ``count``-th nearest vector from above.
+    """
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    gaps = squares - 2 * (queries @ vectors.T)
+    if len(vectors) <= count:
+        return np.nonzero(np.ones_like(gaps, bool))
+    least = np.minimum.reduceat(gaps, np.arange(0, len(vectors), max(1, len(vectors) // (20 * count))), axis=1)
+    limit = np.partition(least, count - 1, axis=1)[:, count - 1]
+    # Rounding differs between equal vectors, so what is as near within its error stays.
+    error = 1e-12 * (squares.max() + np.einsum("ij,ij->i", queries, queries))
+    return np.nonzero(gaps <= (limit + error)[:, None])
 
 
 def _compare(count: int):
-    """Best ``count`` vectors of a shard for each query that visits one of its buckets."""
+    """Best ``count`` vectors of a block for each query of a block."""
 
     def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        names = ["query_id", "vec_id", "score"]
-        if not len(queries) or not len(vectors):
-            return pd.DataFrame({name: [] for name in names}).astype({"query_id": "int64", "vec_id": "int64"})
-        key = ["tab", "bucket", "chunk"]
-        groups = vectors.groupby(key, sort=False).indices
-        all_vectors, ids = np.stack(vectors.vec.to_numpy()).astype(np.float64), vectors.id.to_numpy()
-        out = []
-        for query_id, own in queries.groupby("id", sort=False):
-            found = [groups[k] for k in zip(*(own[name] for name in key)) if k in groups]
-            if not found:
-                continue
-            at = np.concatenate(found)
-            at = at[ids[at] != query_id]
-            gaps = all_vectors[at] - own.vec.iloc[0].astype(np.float64)
-            scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-            frame = pd.DataFrame({"query_id": query_id, "vec_id": ids[at], "score": scores}).drop_duplicates()
-            out.append(frame.sort_values(["score", "vec_id"]).head(count))
-        return pd.concat(out) if out else _compare(count)(queries.head(0), vectors)
+        out = [pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
+        if len(queries) and len(vectors):
+            stored, ids = np.stack(vectors.vec.to_numpy()).astype(np.float64), vectors.id.to_numpy()
+            for at in range(0, len(queries), QUERIES_AT_ONCE):
+                part = queries.iloc[at : at + QUERIES_AT_ONCE]
+                asked = np.stack(part.vec.to_numpy()).astype(np.float64)
+                query, vector = closest(asked, stored, count + 1)
+                gaps = stored[vector] - asked[query]
+                found = pd.DataFrame({"query_id": part.id.to_numpy()[query], "vec_id": ids[vector], "score": np.sqrt(np.einsum("ij,ij->i", gaps, gaps))})
+                found = found[found.query_id != found.vec_id].sort_values(["query_id", "score", "vec_id"])
+                out.append(found.groupby("query_id").head(count))
+        return pd.concat(out[1:] or out)
 
     return run
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id``, ``score`` of the ``count`` nearest vectors found for each query.
+    """``query_id``, ``rank``, ``vec_id``, ``score`` of the ``count`` nearest vectors of each query.
 
     ``score`` is the Euclidean distance of the stored vectors in double
     precision; ties go to the smaller id, and a query is not its own
     neighbour. Vectors that are null, zero, not finite or not of the commonest
     length take no part. Of equal vectors only the ``count + 1`` smallest ids
     can be among the nearest, so a vector stored a million times costs no more
-    than one stored a few times. Large buckets are compared in chunks.
+    than one stored a few times. Every query is compared with every other
+    vector, so none is missed; the work is the product of the two counts.
     """
     take = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vec")]
-    rows, asked = (df.select(*take).where(usable(F.col("vec"))) for df in (vectors, queries))
+    rows, asked = (df.select(*take).where(usable(F.col("vec"))).distinct() for df in (vectors, queries))
     same = Window.partitionBy("vec").orderBy("id")
     rows = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1).drop("copy")
-    squares = F.aggregate("vec", F.lit(0.0), lambda t, x: t + x.cast("double") * x)
-    known = rows.groupBy(F.size("vec").alias("size")).agg(F.count("*").alias("n"), F.avg(squares).alias("square")).orderBy(F.desc("n"), "size").first()
+    known = rows.groupBy(F.size("vec").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     if known is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (df.where(F.size("vec") == known["size"]) for df in (rows, asked))
-    hashes = Projections(known["size"], hash_count(known["n"]), WIDTH * math.sqrt(known["square"]))
-
-    stored = _keyed(rows, hashes, probe=False)
-    key = ["tab", "bucket"]
-    sizes = stored.groupBy(*key).agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
-    kept = [*key, "chunk", "id", "vec"]
-    shards = max(1, known["n"] * TABLES // SHARD_ROWS)
-    shard = F.pmod(F.xxhash64("tab", "bucket", "chunk"), F.lit(shards)).alias("shard")
-    stored = stored.join(sizes, key).withColumn("chunk", F.pmod(F.hash("id"), "chunks").cast("int")).select(*kept, shard)
-    visits = _keyed(asked, hashes, probe=True).join(sizes, key)
-    visits = visits.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(*kept, shard)
-    found = visits.groupBy("shard").cogroup(stored.groupBy("shard")).applyInPandas(_compare(count), "query_id long, vec_id long, score double")
+    block_rows = max(1, BLOCK_NUMBERS // known["size"])
+    stored_blocks, asked_blocks = max(LEAST_BLOCKS, -(-known["n"] // block_rows)), -(-asked.count() // block_rows) or 1
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(blocks))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+
+    stored = rows.select("id", "vec", block(stored_blocks).alias("stored"), every(asked_blocks).alias("asked"))
+    asked = asked.select("id", "vec", every(stored_blocks).alias("stored"), block(asked_blocks).alias("asked"))
+    pairs = asked.groupBy("stored", "asked").cogroup(stored.groupBy("stored", "asked"))
+    found = pairs.applyInPandas(_compare(count), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")

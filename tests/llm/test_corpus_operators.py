@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -196,6 +197,18 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_in_a_large_table(spark):
+    count, rng = 200_000, np.random.default_rng(6)
+    exact = rng.normal(size=(count, 64)).astype(np.float32)
+    exact /= np.linalg.norm(exact, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": pa.array(list(exact))}))
+    found = neighbours.nearest(table, table.where("vec_id % 10000 = 0")).collect()
+    for query in range(0, count, 10_000):
+        gaps = ((exact.astype(np.float64) - exact[query]) ** 2).sum(1)
+        gaps[query] = np.inf
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == np.argsort(gaps)[:10].tolist()
+
+
 def test_main_text_of_pages(spark):
     shell = '<nav>Menu</nav><div class="ad">Buy</div>{}<div>Same on all pages</div><form>Search</form><footer>&copy; us</footer>'
     pages = [(i, "http://a.example/x", shell.format(f"<div class=text><p>Own&nbsp;text\n {i}<p>Next <b>bold</b> &lt;{i}</div>"), "x") for i in range(12)]
