@@ -68,17 +68,21 @@ class BenchmarkIndex:
             return best
         seen = np.concatenate([[0], np.cumsum(shared)])
         for size in self.tables:
-            # Two bags of this size are similar enough only if they share this many shingles.
-            least = np.ceil(2 * size * self.similarity / (1 + self.similarity) - 1e-9)
-            starts = np.flatnonzero(seen[size:] - seen[:-size] >= least) if len(hashes) >= size else []
+            # A text shorter than the items is one window.
+            width = min(size, len(hashes))
+            # Two bags of these sizes are similar enough only if they share this many shingles.
+            least = np.ceil((size + width) * self.similarity / (1 + self.similarity) - 1e-9)
+            if least > width:
+                continue
+            starts = np.flatnonzero(seen[width:] - seen[:-width] >= least)
             if not len(starts):
                 continue
-            for start, mark in zip(starts.tolist(), window_marks(hashes, starts, size)):
+            for start, mark in zip(starts.tolist(), window_marks(hashes, starts, width)):
                 if len(items := self.candidates(mark, size)):
-                    bag = Counter(hashes[start : start + size].tolist())
+                    bag = Counter(hashes[start : start + width].tolist())
                     for item in items.tolist():
                         both = (bag & self.bags[item]).total()
-                        value = both / (2 * size - both)
+                        value = both / (size + width - both)
                         if value >= self.similarity and value > best.get(item, (0.0, 0))[0]:
                             best[item] = value, start
         return best
@@ -129,12 +133,13 @@ def benchmark_leaks(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and ``start_word`` for each item a document repeats.
 
-    Windows as long as an item slide over the whole text. Those that share
-    enough shingles with the benchmark are fingerprinted, looked up within
-    ``RADIUS`` bits, and compared by the weighted Jaccard similarity of their
-    shingles, each weighted by how often it occurs. Null texts match nothing,
-    nor do items of fewer than ``shingle`` words, which cannot be told from
-    common phrases. Repeated documents and repeated items are each reported.
+    Windows as long as an item slide over the whole text; a text shorter than
+    the item is one window. Those that share enough shingles with the benchmark
+    are fingerprinted, looked up within ``RADIUS`` bits, and compared by the
+    weighted Jaccard similarity of their shingles, each weighted by how often
+    it occurs. Null texts match nothing, nor do items of fewer than ``shingle``
+    words, which cannot be told from common phrases. Repeated documents and
+    repeated items are each reported.
     The benchmark is the query set: it is read in passes of ``ITEMS_PER_PASS``.
     """
     spark = documents.sparkSession

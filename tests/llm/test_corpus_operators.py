@@ -149,6 +149,15 @@ def test_benchmark_leaks(spark, no_documents):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_item_longer_than_the_document(spark):
+    words = [f"{word}{i}" for i, word in enumerate(sentence(59).split())]
+    texts = [words[:-1], words[:30] + words[31:], words[:40]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert found == {0: pytest.approx(54 / 55), 1: pytest.approx(50 / 59)}
+
+
 def test_secrets_and_redaction(spark, no_documents):
     noise = "q7Zx2LmV9tRb4KpW8sYc3NfH"  # made up
     texts = ['é😀 API_KEY: "ab12cd" x', "AKIA" + "A1" * 8 + " token=abc", "f0" * 12, f"id {noise} end", "a-very-long-heading-2-of-the-text", None, ""]
