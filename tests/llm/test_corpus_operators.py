@@ -227,3 +227,10 @@ def test_main_text_of_pages(spark):
     assert texts[3] == "Own text 3\nNext bold <3"
     assert texts[50] == "T\nOne two" and texts[51] == texts[52] == ""
     assert html_text.main_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "comments-open"])
+def test_layout_classes_keep_the_page(name):
+    article = "<article class='post {0}'><p>Text</p><div class=comments><article class=comment>Nice</article></div></article>".format(name)
+    for page in (f"<body class='{name}'><div><p>Text</p></div></body>", f"<body><div class='{name}'>{article}</div><div class=sidebar>Links</div></body>"):
+        assert [text for _, text in html_text.blocks(page)] == ["Text"]
