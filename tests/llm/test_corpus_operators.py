@@ -234,3 +234,11 @@ def test_layout_classes_keep_the_page(name):
     article = "<article class='post {0}'><p>Text</p><div class=comments><article class=comment>Nice</article></div></article>".format(name)
     for page in (f"<body class='{name}'><div><p>Text</p></div></body>", f"<body><div class='{name}'>{article}</div><div class=sidebar>Links</div></body>"):
         assert [text for _, text in html_text.blocks(page)] == ["Text"]
+
+
+def test_copied_pages_keep_their_text(spark):
+    paragraphs = [f"Paragraph {i}" for i in range(10)]
+    pages = ["<p>Only one</p>"] * 20 + ["<div>" + "".join(f"<p>{text}</p>" for text in paragraphs) + "</div>"] * 1_000
+    rows = [(i, f"http://{'a' if i < 20 else 'b'}.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {"Only one", "\n".join(paragraphs)}
