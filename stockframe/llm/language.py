@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockframe.llm.corpus import read_table, slices
 
-#: Rows that the model learns from at most, and the terms it keeps (the most frequent ones).
-TRAINING_ROWS, TERMS = 2_000, 100_000
+#: Rows of each language that the model learns from at most, and the terms it keeps (the most frequent ones).
+TRAINING_ROWS, TERMS = 1_000, 100_000
 #: Longest character n-gram for words that are not known, and words remembered while scoring.
 LONGEST, REMEMBERED = 4, 400_000
 UNKNOWN = "und"
@@ -70,12 +70,13 @@ class LanguageModel:
 
 
 def _sampled(rows: DataFrame, limit: int) -> DataFrame:
-    """At most about ``limit`` rows, chosen one by one, so that many copies of a text count no more than other rows."""
-    return rows.sample(min(1.0, limit / max(1, rows.count())), seed=5)
+    """At most about ``limit`` rows of each language, chosen one by one, so that many copies of a text count no more than other rows."""
+    shares = {lang: min(1.0, limit / n) for lang, n in rows.groupBy("lang").count().collect()}
+    return rows.sampleBy("lang", shares, seed=5) if shares else rows
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` labelled texts (a documented bound; all of them if there are fewer).
+    """Learn from about ``rows`` labelled texts of each language (a documented bound; all of them if there are fewer).
 
     Rows without text or language are skipped. The result holds at most
     ``TERMS`` terms, so it can be sent to every task.

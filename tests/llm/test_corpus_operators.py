@@ -131,6 +131,12 @@ def test_language_of_words_and_unseen_words(spark, documents, no_documents):
     assert {r.lang_pred for r in language.identify(documents, untaught).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark):
+    taught = [("the house and the garden are old", "en")] * 5_000 + [("das haus und der garten sind alt", "de")] * 2
+    model = language.train(spark.createDataFrame(taught, "text string, lang string"), rows=20)
+    assert model.languages == ["de", "en"]
+
+
 def test_language_held_out_accuracy(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
