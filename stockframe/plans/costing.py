@@ -19,8 +19,8 @@ def fifo_sale_lines(spark, root, today):
     )
 
 
-def receipt_layers(spark, root, today):
-    """Received purchase lines counted as purchases up to ``today``: the FIFO layers."""
+def receipt_lines(spark, root, today):
+    """Received purchase lines counted as purchases up to ``today``, with all their columns."""
     lines = current_purchase_orders(read_table(spark, root, "purchase_orders"))
     return lines.where(
         F.col("status").isin("received", "partial")
@@ -28,7 +28,13 @@ def receipt_layers(spark, root, today):
         & F.col("received_on").isNotNull()
         & F.col("qty_received").isNotNull()
         & (F.col("received_on") <= F.lit(as_date(today)))
-    ).select("sku", "received_on", "po_line_id", F.col("qty_received").alias("qty"), "unit_cost")
+    )
+
+
+def receipt_layers(spark, root, today):
+    """Received purchase lines counted as purchases up to ``today``: the FIFO layers."""
+    lines = receipt_lines(spark, root, today)
+    return lines.select("sku", "received_on", "po_line_id", F.col("qty_received").alias("qty"), "unit_cost")
 
 
 def fifo_cost_of_goods(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:

@@ -75,6 +75,75 @@ def croston_forecast(
     )
 
 
+#: Methods of the back-test, in the order that decides ties.
+METHODS = ("mean_3m", "smoothing", "croston")
+BACKTEST_MONTHS = 6
+
+
+def backtest_forecasts(units: DataFrame, today, smoothing_alpha: float = 0.3, croston_alpha: float = 0.1) -> DataFrame:
+    """What each method forecasts, and what was sold, for ``today``'s month and the six before it.
+
+    ``units`` has ``sku``, ``month`` and ``qty`` of months before ``today``'s. Each sales
+    row adds its weight to every later target month, so all forecasts come from
+    one pass over the series. Croston's size and interval share the factor
+    (1 - a)^n, which their quotient cancels: a row's weight then depends only
+    on its own place among the demand months. Targets before a SKU's first
+    sale have no row.
+    """
+    now = month_of(today).year * 12 + month_of(today).month
+    by_month = Window.partitionBy("sku").orderBy("m")
+    series = units.select("sku", "qty", month_index("month").alias("m"), (F.col("qty") > 0).alias("demand"))
+    series = series.withColumns(
+        {
+            "first": F.min("m").over(Window.partitionBy("sku")),
+            "k": F.sum(F.col("demand").cast("int")).over(by_month),
+            "previous": F.max(F.when(F.col("demand"), F.col("m"))).over(
+                by_month.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        }
+    )
+    targets = F.sequence(F.greatest(F.col("m"), F.lit(now - BACKTEST_MONTHS)), F.lit(now))
+    rows = series.withColumn("target", F.explode(targets))
+    age = F.col("target") - F.col("m")
+    past, starts = age > 0, F.col("m") == F.col("first")
+    level = F.pow(F.lit(1 - smoothing_alpha), age - 1) * F.when(starts, 1.0).otherwise(smoothing_alpha)
+    weight = F.pow(F.lit(1 - croston_alpha), -F.col("k")) * F.when(F.col("k") == 1, 1.0).otherwise(croston_alpha)
+    interval = F.col("m") - F.coalesce("previous", F.col("first") - 1)
+    in_demand = past & F.col("demand")
+    sums = rows.groupBy("sku", "target").agg(
+        F.sum(F.when(age == 0, F.col("qty")).otherwise(0.0)).alias("sold"),
+        (F.sum(F.when(past & (age <= 3), F.col("qty")).otherwise(0.0)) / 3).alias("mean_3m"),
+        F.sum(F.when(past, level * F.col("qty")).otherwise(0.0)).alias("smoothing"),
+        F.sum(F.when(in_demand, weight * F.col("qty"))).alias("size"),
+        F.sum(F.when(in_demand, weight * interval)).alias("interval"),
+    )
+    croston = F.coalesce(F.col("size") / F.col("interval"), F.lit(0.0)).alias("croston")
+    return sums.select("sku", (F.col("target") == now).alias("next"), "sold", "mean_3m", "smoothing", croston)
+
+
+def forecast_method_selection(spark: SparkSession, root: str, today=DEFAULT_TODAY) -> DataFrame:
+    """Each SKU's most accurate method over its last six months, and that method's next forecast.
+
+    The error is the mean absolute difference to the units sold; errors equal
+    to six decimals go to the method named first in ``METHODS``.
+    """
+    units = units_by_sku_month(sales_monthly(spark, root, today)).where(F.col("month") < F.lit(month_of(today)))
+    past = ~F.col("next")
+    errors = [
+        # Months before the first sale have no row: nothing sold, nothing forecast, no error.
+        (F.sum(F.when(past, F.abs(F.col(m) - F.col("sold"))).otherwise(0.0)) / BACKTEST_MONTHS).alias(f"mae_{m}")
+        for m in METHODS
+    ]
+    forecasts = [F.max(F.when(F.col("next"), F.col(m))).alias(m) for m in METHODS]
+    tested = backtest_forecasts(units, today).groupBy("sku").agg(*errors, *forecasts)
+    ranked = [
+        F.struct(F.round(f"mae_{m}", 6).alias("error"), F.lit(i).alias("place"), F.lit(m).alias("method"), F.col(m).alias("forecast"))
+        for i, m in enumerate(METHODS)
+    ]
+    best = F.array_min(F.array(*ranked))
+    return tested.select("sku", *[f"mae_{m}" for m in METHODS], best["method"].alias("method"), best["forecast"].alias("forecast"))
+
+
 # DuckDB statements computing the same forecasts with recursive CTEs that
 # follow the update rules month by month, used by the tests as a check.
 _SERIES = f"""{_c.sales_cte()},

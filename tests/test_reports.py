@@ -2,6 +2,7 @@
 
 import pytest
 
+from stockframe.plans import file_sets, monitor_table, partner_stock, replenishment, stock_positions
 from stockframe.plans import sales_reports as sr
 from stockframe.plans import stock_reports as st
 from tests.compare import assert_same
@@ -40,6 +41,12 @@ CASES = [
     (st.supplier_on_time_rate, st.SUPPLIER_ON_TIME_RATE_SQL),
     (st.transfers_in_transit, st.TRANSFERS_IN_TRANSIT_SQL),
     (st.region_net_transfer, st.REGION_NET_TRANSFER_SQL),
+    (stock_positions.stock_position_by_location, stock_positions.STOCK_POSITION_BY_LOCATION_SQL),
+    (stock_positions.stock_shrinkage, stock_positions.STOCK_SHRINKAGE_SQL),
+    (file_sets.feed_quantities, file_sets.FEED_QUANTITIES_SQL),
+    (monitor_table.inventory_monitor_table, monitor_table.INVENTORY_MONITOR_TABLE_SQL),
+    (replenishment.replenishment_plan, replenishment.REPLENISHMENT_PLAN_SQL),
+    (partner_stock.partner_stock_balance, partner_stock.PARTNER_STOCK_BALANCE_SQL),
 ]
 
 
