@@ -290,6 +290,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    def counted(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     strict = listed(F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS)))
-    return found.select("doc_id", *counts, F.sha2(strict, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(counted, BASE_KINDS), F.sha2(strict, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Personal data search. All names, numbers and addresses here are made up for the tests."""
 
+import hashlib
 import random
 import re
 import time
@@ -88,5 +89,14 @@ def test_odd_rows_and_wider_kinds(spark):
     assert all(len(got[100 + i]) == 2 for i in range(60))
 
 
+def test_digests_of_a_table(spark, tmp_path):
+    text = f"a@b.co {CARD}"
+    spark.createDataFrame([(1, text, "", "", 0), (2, None, "", "", 0)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {row.doc_id: row for row in pd_.document_personal_data(spark, str(tmp_path)).collect()}
+    listed = "email:0:6,card:7:26"
+    assert tuple(rows[1]) == (1, 1, 0, 1, 0, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert tuple(rows[2]) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_no_rows(spark):
     assert pd_.find_personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
