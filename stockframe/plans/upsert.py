@@ -1,161 +1,63 @@
 """Merging order feed batches into a keyed current-state table.
 
-The table below ``table_root`` is a log-structured merge of the feed:
-
-- ``runs/run=<n>/rows/`` and ``runs/run=<n>/batches/``: a merge writes the
-  rows of the batches that are not yet merged, then the list of those
-  batch ids. A run counts only once its batch list has committed
-  (``_SUCCESS``), so an interrupted merge leaves nothing visible and the
-  restart simply merges those batches again. The list has a digest of each
-  batch's rows: a batch that is delivered again with other rows is merged again.
-- ``base/v=<n>/``: optional compacted state (one row per line_id), with the
-  list of batches it holds in ``base_log/v=<n>/``.
-
-The keyed table is the latest version (greatest ingested_at) of every
-line_id over the base and the committed runs, so a stored row is only ever
-replaced by a later version. Merging a batch twice is a no-op (it is already
-in the log), batches may arrive in any order, and a merge costs a write of
-the new rows only; ``compact`` folds the runs into a new base when they pile up.
+The feed delivers a batch each day. The table keeps them as one Parquet partition
+for each month of arrival: a daily merge replaces the current month, which then
+holds its new day too, and touches no other. So a batch may be merged twice, in
+any order, or again after a stop. The keyed table is the latest version
+(greatest ingested_at) of every line over all partitions: an older version
+never replaces a newer one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockframe.operators.tables import write_table
 from stockframe.operators.versions import latest_version
 from stockframe.session import scratch_path
 from stockframe.sources import storage
 from stockframe.sources.tables import SCHEMAS, read_table
 
-BATCH_COLUMN = "batch_date"
-LOG_SCHEMA = f"{BATCH_COLUMN} STRING, digest STRING"
-ROW_SCHEMA = SCHEMAS["order_lines"]
-
-
-def _runs(spark: SparkSession, table_root: str, after: int) -> list[str]:
-    """Committed run folders with a number above ``after``."""
-    root = f"{table_root}/runs"
-    found = []
-    for name in storage.list_names(spark, root):
-        if name.startswith("run="):
-            path = f"{root}/{name}"
-            if int(name.split("=", 1)[1]) > after and storage.is_complete(spark, f"{path}/batches"):
-                found.append(path)
-    return sorted(found)
-
-
-def _base(spark: SparkSession, table_root: str):
-    """(base rows, base batch log, last run folded into it) or Nones."""
-    logs = {n: p for n, p, done in storage.list_versions(spark, f"{table_root}/base_log") if done}
-    for number, path, done in reversed(storage.list_versions(spark, f"{table_root}/base")):
-        if done and number in logs:
-            folded = int(storage.read_text(spark, f"{logs[number]}/_FOLDED") or 0)
-            return spark.read.schema(ROW_SCHEMA).parquet(path), spark.read.schema(LOG_SCHEMA).parquet(logs[number]), folded
-    return None, None, 0
-
-
-def _parts(spark: SparkSession, table_root: str):
-    base, base_log, folded = _base(spark, table_root)
-    runs = _runs(spark, table_root, folded)
-    run_rows = spark.read.schema(ROW_SCHEMA).parquet(*[f"{r}/rows" for r in runs]) if runs else None
-    run_log = spark.read.schema(LOG_SCHEMA).parquet(*[f"{r}/batches" for r in runs]) if runs else None
-    return base, base_log, run_rows, run_log, runs
-
-
-def merged_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """Deliveries already merged (batch id and digest of its rows), or None for a new table."""
-    _, base_log, _, run_log, _ = _parts(spark, table_root)
-    logs = [df for df in (base_log, run_log) if df is not None]
-    if not logs:
-        return None
-    merged = logs[0] if len(logs) == 1 else logs[0].unionByName(logs[1])
-    return merged.distinct()
-
-
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The keyed table: latest version per line_id over base and committed runs."""
-    base, _, run_rows, _, _ = _parts(spark, table_root)
-    parts = [df for df in (base, run_rows) if df is not None]
-    if not parts:
-        return spark.createDataFrame([], ROW_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_version(rows, ["line_id"], ["ingested_at"])
-
-
-def merge_batches(
-    spark: SparkSession, table_root: str, batches: DataFrame, batch_column: str = BATCH_COLUMN
-) -> None:
-    """Merge the not-yet-merged batches of ``batches`` (order lines plus a batch id).
-
-    Within the merge only the latest version of each line is kept; against
-    the table the latest version wins when it is read, so an older row never
-    replaces a newer one. A batch that holds other rows than when it was last
-    merged counts as new; if none is new, nothing is written.
-    """
-    done = merged_batches(spark, table_root)
-    typed = batches.withColumn(batch_column, F.col(batch_column).cast("string"))
-    rows = F.sum(F.xxhash64(*(name for name in typed.columns if name != batch_column)).cast("decimal(38,0)"))
-    log = typed.groupBy(F.col(batch_column).alias(BATCH_COLUMN)).agg(F.concat_ws(":", F.count("*"), rows).alias("digest"))
-    log = log if done is None else log.join(done, [BATCH_COLUMN, "digest"], "left_anti")
-    log = write_table(log, None, "pending-batches")
-    if log.isEmpty():
-        return
-    pending = typed.join(log.select(F.col(BATCH_COLUMN).alias(batch_column)), batch_column, "left_semi")
-    runs = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, f"{table_root}/runs") if n.startswith("run=")]
-    target = f"{table_root}/runs/run={max(runs, default=0) + 1:06d}"
-    rows = latest_version(pending.drop(batch_column), ["line_id"], ["ingested_at"])
-    rows.write.mode("overwrite").parquet(f"{target}/rows")
-    log.write.mode("overwrite").parquet(f"{target}/batches")
-
-
-def compact(spark: SparkSession, table_root: str) -> None:
-    """Fold the committed runs into a new base version."""
-    _, _, _, _, runs = _parts(spark, table_root)
-    if not runs:
-        return
-    state = current_table(spark, table_root)
-    log = merged_batches(spark, table_root)
-    path = storage.write_version(state, f"{table_root}/base")
-    number = int(path.rsplit("=", 1)[1])
-    log_path = f"{table_root}/base_log/v={number:06d}"
-    log.write.mode("overwrite").parquet(log_path)
-    storage.write_text(spark, f"{log_path}/_FOLDED", str(int(runs[-1].rsplit("=", 1)[1])))
-
-
-def daily_batches(order_lines: DataFrame) -> DataFrame:
-    """The feed split into daily batches by the date of ingested_at."""
-    return order_lines.withColumn(BATCH_COLUMN, F.col("ingested_at").cast("date").cast("string"))
-
-
-def order_lines_upsert(
-    spark: SparkSession,
-    root: str,
-    table_root: str | None = None,
-    batches_per_merge: int | None = None,
-    compact_after: bool = False,
-) -> DataFrame:
-    """Merge the order feed's daily batches, in date order, into the keyed table.
-
-    With ``batches_per_merge`` the pending days are merged that many at a
-    time (one run each, earliest days first); by default all pending days go
-    into one run. Days merged with the same rows are skipped, so a restart
-    resumes where it stopped. ``compact_after`` also folds the runs into a new
-    base, which rewrites the table. Returns the keyed table.
+MONTH = "arrival_month"
+TABLE_SCHEMA = f"{SCHEMAS['order_lines']}, {MONTH} DATE"
+
+
+def by_arrival(order_lines: DataFrame) -> DataFrame:
+    """The feed with the month in which each row arrived."""
+    return order_lines.withColumn(MONTH, F.trunc(F.col("ingested_at").cast("date"), "month"))
+
+
+def merged_months(spark: SparkSession, table: str) -> list[dt.date]:
+    """Months that are in the table, in order: the record that a restart resumes from."""
+    names = [name for name in storage.list_names(spark, table) if name.startswith(f"{MONTH}=")]
+    return sorted(dt.date.fromisoformat(name.split("=", 1)[1]) for name in names)
+
+
+def merge_months(arrived: DataFrame, table: str) -> None:
+    """Write everything that arrived in each month as its partition of ``table``, in place of what was there."""
+    dealt = arrived.hint("rebalance", MONTH)  # a large month fills several files
+    dealt.write.partitionBy(MONTH).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed table: latest version per line_id over all merged batches."""
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(table) if merged_months(spark, table) else spark.createDataFrame([], TABLE_SCHEMA)
+    return latest_version(rows.drop(MONTH), ["line_id"], ["ingested_at"])
+
+
+def order_lines_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the order feed's new batches into the keyed table and return it.
+
+    New are the months that the table lacks, and its newest month, which may have
+    grown since. An older month that is delivered again goes through ``merge_months``.
     """
-    table_root = (table_root or scratch_path(spark, "order_lines_state")).rstrip("/")
-    batches = daily_batches(read_table(spark, root, "order_lines"))
-    if batches_per_merge is None:
-        merge_batches(spark, table_root, batches)
-    else:
-        days = sorted(r[0] for r in batches.select(BATCH_COLUMN).distinct().collect())
-        for start in range(0, len(days), batches_per_merge):
-            chunk = days[start : start + batches_per_merge]
-            merge_batches(spark, table_root, batches.where(F.col(BATCH_COLUMN).isin(chunk)))
-    if compact_after:
-        compact(spark, table_root)
-    return current_table(spark, table_root)
+    table = (table or scratch_path(spark, "order_lines_state")).rstrip("/")
+    arrived = by_arrival(read_table(spark, root, "order_lines"))
+    finished = merged_months(spark, table)[:-1]
+    merge_months(arrived.where(~F.col(MONTH).isin(finished)) if finished else arrived, table)
+    return current_table(spark, table)
 
 
 # DuckDB statement computing the same final table, used by the tests as a check.

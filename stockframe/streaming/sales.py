@@ -1,166 +1,53 @@
 """Monthly units per SKU and raw channel, kept current as the order feed streams in.
 
-A later version of an order line replaces its earlier one: a line that turns
-from 'shipped' to 'returned' is taken out of its month again. A stateful
-operator keyed by line_id (state: the line's current version) turns each
-arriving version into signed deltas: minus the replaced version's units if
-it was a sale, plus the new version's units if it is one. Versions older
-than the stored one are ignored, so replays change nothing.
-
-The deltas of each micro-batch are summed per (sku, channel, month) and
-appended to a delta log below the result table as ``deltas/batch=<id>``;
-a folder counts once its write has committed (``_SUCCESS``), so a restarted
-batch either finds its folder committed and skips it, or rewrites it from
-scratch: every batch is applied exactly once and each batch writes only its
-own keys. The result is the committed base version plus the later deltas,
-summed per key; ``compact``, which the job also calls from time to time, folds
-the deltas into a new base. A key is kept
-while at least one current sale line contributes to it.
+The stream appends the versions of order lines to a Parquet table, exactly
+once, through Spark's own file sink. The monthly figures are then taken from
+the latest version of each line. So a line that turns from 'shipped' to
+'returned' leaves its month again, and neither batch sizes nor the order of
+arrival matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from stockframe.operators.tables import write_table
+from stockframe.operators.versions import latest_version
 from stockframe.sources import storage
 from stockframe.streaming.feeds import feed_stream
 
-DELTA_SCHEMA = "sku STRING, channel STRING, month DATE, dqty DOUBLE, dlines BIGINT"
-STATE_SCHEMA = "ingested_us BIGINT, is_sale BOOLEAN, sku STRING, channel STRING, month DATE, qty DOUBLE"
-RESULT_SCHEMA = "sku STRING, channel STRING, month DATE, qty DOUBLE, n_lines BIGINT"
-
-
-def _is_sale(row) -> bool:
-    return row.status == "shipped" and isinstance(row.sku, str) and not pd.isna(row.shipped_at)
-
-
-def line_version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed (sku, channel, month) deltas for the new versions of one line."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("ingested_at", kind="stable").iloc[-1]
-    newest_us = int(pd.Timestamp(newest.ingested_at).value // 1000)
-    out = []
-    if state.exists:
-        stored = state.get
-        if stored[0] >= newest_us:
-            return
-        if stored[1]:
-            out.append((stored[2], stored[3], stored[4], -stored[5], -1))
-    sale = _is_sale(newest)
-    month = pd.Timestamp(newest.shipped_at).date().replace(day=1) if sale else None
-    qty = float(newest.qty)
-    channel = None if pd.isna(newest.channel) else newest.channel
-    if sale:
-        out.append((newest.sku, channel, month, qty, 1))
-    state.update((newest_us, sale, newest.sku if isinstance(newest.sku, str) else None, channel, month, qty))
-    if out:
-        yield pd.DataFrame(out, columns=["sku", "channel", "month", "dqty", "dlines"])
-
-
-def _delta_path(table_root: str, batch_id: int) -> str:
-    return f"{table_root}/deltas/batch={batch_id:09d}"
-
-
-def apply_deltas(spark: SparkSession, table_root: str, deltas: DataFrame, batch_id: int) -> None:
-    """Append one micro-batch of summed deltas to the delta log, once."""
-    path = _delta_path(table_root, batch_id)
-    if storage.is_complete(spark, path):
-        return
-    summed = deltas.groupBy("sku", "channel", "month").agg(
-        F.sum("dqty").alias("qty"), F.sum("dlines").alias("n_lines")
-    )
-    summed.write.mode("overwrite").parquet(path)
-
-
-def _committed_deltas(spark: SparkSession, table_root: str, after: int) -> list[str]:
-    root = f"{table_root}/deltas"
-    if not storage.exists(spark, root):
-        return []
-    paths = []
-    for name in storage.list_names(spark, root):
-        if name.startswith("batch="):
-            batch = int(name.split("=", 1)[1])
-            path = f"{root}/{name}"
-            if batch > after and storage.is_complete(spark, path):
-                paths.append(path)
-    return sorted(paths)
+VERSION_SCHEMA = (
+    "line_id BIGINT, ingested_at TIMESTAMP_NTZ, sku STRING, channel STRING, shipped_at TIMESTAMP_NTZ, qty INT, status STRING"
+)
+VERSION_COLUMNS = [column.split(" ")[0] for column in VERSION_SCHEMA.split(", ")]
 
 
-def _base(spark: SparkSession, table_root: str):
-    """(base table or None, last batch id folded into it)."""
-    for _, path, done in reversed(storage.list_versions(spark, f"{table_root}/base")):
-        # A base without its batch number comes from an interrupted compaction and does not count.
-        if done and (folded := storage.read_text(spark, f"{path}/_BATCH")):
-            return spark.read.schema(RESULT_SCHEMA).parquet(path), int(folded)
-    return None, -1
-
-
-def _state(spark: SparkSession, table_root: str):
-    base, folded = _base(spark, table_root)
-    paths = _committed_deltas(spark, table_root, folded)
-    parts = [] if base is None else [base]
-    if paths:
-        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(*paths))
-    last = max([folded] + [int(p.rsplit("=", 1)[1]) for p in paths])
-    if not parts:
-        return None, last
-    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = (
-        combined.groupBy("sku", "channel", "month")
-        .agg(F.sum("qty").alias("qty"), F.sum("n_lines").alias("n_lines"))
-        .where(F.col("n_lines") > 0)
-    )
-    return merged, last
-
-
-def compact(spark: SparkSession, table_root: str) -> None:
-    """Fold the committed deltas into a new base version of the result table."""
-    merged, last = _state(spark, table_root)
-    if merged is None:
-        return
-    path = storage.write_version(merged, f"{table_root}/base")
-    storage.write_text(spark, f"{path}/_BATCH", str(last))
-
-
-def start_sales_monthly(
+def start_line_versions(
     spark: SparkSession,
     landing: str,
-    table_root: str,
+    versions: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int = 50,
 ):
-    """Start the streaming job; returns the StreamingQuery.
-
-    After every ``compact_every`` micro-batches the delta log is folded into
-    the base table, so that reading the result stays cheap.
-    """
-    feed = feed_stream(spark, "order_lines", landing, max_files_per_trigger).select(
-        "line_id", "ingested_at", "sku", "channel", "shipped_at", "qty", "status"
-    )
-    deltas = feed.groupBy("line_id").applyInPandasWithState(
-        line_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_deltas(batch.sparkSession, table_root, batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table_root)
-
-    writer = deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    """Start the job that appends arriving line versions to folder ``versions``; returns the StreamingQuery."""
+    feed = feed_stream(spark, "order_lines", landing, max_files_per_trigger).select(*VERSION_COLUMNS)
+    writer = feed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.start(versions)
+
 
+def refresh_sales(spark: SparkSession, versions: str, table: str | None = None) -> DataFrame:
+    """Write the monthly sales of all versions that have arrived, one row per (sku, channel, month).
 
-def current_sales(spark: SparkSession, table_root: str) -> DataFrame:
-    """The result table as (sku, channel, month, qty): base plus committed deltas."""
-    table, _ = _state(spark, table_root)
-    if table is None:
-        return spark.createDataFrame([], RESULT_SCHEMA).drop("n_lines")
-    return table.drop("n_lines")
+    Runs after each stretch of the stream, or on a schedule beside it. Months whose lines were
+    all withdrawn have no row.
+    """
+    started = storage.exists(spark, versions)
+    rows = spark.read.schema(VERSION_SCHEMA).parquet(versions) if started else spark.createDataFrame([], VERSION_SCHEMA)
+    lines = latest_version(rows, ["line_id"], ["ingested_at"])
+    sold = lines.where("status = 'shipped' AND sku IS NOT NULL AND shipped_at IS NOT NULL")
+    month = F.trunc(F.col("shipped_at").cast("date"), "month").alias("month")
+    monthly = sold.groupBy("sku", "channel", month).agg(F.sum("qty").cast("double").alias("qty"))
+    return write_table(monthly, table, "streamed-sales")

@@ -79,24 +79,33 @@ def test_upsert_equals_current_state_under_replays_and_restarts(spark, sf0001):
     assert _rows(one_go) == expected
 
     table = tempfile.mkdtemp(prefix="run-")
-    batches = upsert.daily_batches(spark.read.parquet(os.path.join(sf0001, "order_lines.parquet")))
-    days = sorted(r[0] for r in batches.select("batch_date").distinct().collect())
-    later = batches.where(batches.batch_date >= days[len(days) // 2])
-    # Later days first, then a replay of the same days, a compaction, an
-    # interrupted run (a folder without _SUCCESS), and finally the rest.
-    upsert.merge_batches(spark, table, later)
-    upsert.merge_batches(spark, table, later)
-    upsert.compact(spark, table)
-    broken = os.path.join(table, "runs", "run=000099", "rows")
-    os.makedirs(broken)
-    with open(os.path.join(broken, "part-00000.parquet"), "wb") as handle:
-        handle.write(b"not parquet")
-    resumed = upsert.order_lines_upsert(spark, sf0001, table, batches_per_merge=400)
-    assert _rows(resumed) == expected
-    assert sorted(r[0] for r in upsert.merged_batches(spark, table).collect()) == days
+    batches = upsert.by_arrival(spark.read.parquet(os.path.join(sf0001, "order_lines.parquet")))
+    months = sorted(r[0] for r in batches.select("arrival_month").distinct().collect())
+    later = batches.where(batches.arrival_month >= months[len(months) // 2])
+    # Later months first, then a replay of the same months, and finally the rest.
+    upsert.merge_months(later, table)
+    upsert.merge_months(later, table)
+    assert upsert.merged_months(spark, table) == months[len(months) // 2 :]
+    assert _rows(upsert.order_lines_upsert(spark, sf0001, table)) == expected
+    assert upsert.merged_months(spark, table) == months
+    # A run stopped while it put a month in place: the month is missing, its files wait in a hidden folder.
+    os.rename(os.path.join(table, f"arrival_month={months[3]}"), os.path.join(table, ".spark-staging-made-up"))
     assert _rows(upsert.order_lines_upsert(spark, sf0001, table)) == expected
 
 
+def test_upsert_writes_only_new_months(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="run-")
+    upsert.order_lines_upsert(spark, sf0001, table)
+    months = upsert.merged_months(spark, table)
+
+    def files(month):
+        return sorted(os.listdir(os.path.join(table, f"arrival_month={month}")))
+
+    before = {month: files(month) for month in months}
+    upsert.order_lines_upsert(spark, sf0001, table)
+    assert [month for month in months if files(month) != before[month]] == months[-1:]
+
+
 def test_run_report_matches_duckdb(spark, sf001):
     from tests.compare import assert_same
 
@@ -142,17 +151,15 @@ def test_upsert_merges_a_later_delivery_of_the_same_day(spark, tmp_path):
         rows = spark.createDataFrame(lines, "line_id long, qty int, at string")
         typed = [F.col(f.name) if f.name in ("line_id", "qty") else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
         typed = [F.col("at").cast("timestamp_ntz").alias("ingested_at") if f.name == "ingested_at" else c for f, c in zip(schema, typed)]
-        return upsert.daily_batches(rows.select(*typed))
+        return upsert.by_arrival(rows.select(*typed))
 
     table = str(tmp_path / "state")
     morning = [(1, 5, "2025-01-02 08:00:00")]
-    upsert.merge_batches(spark, table, feed(*morning))
+    upsert.merge_months(feed(*morning), table)
     both = feed(*morning, (1, 7, "2025-01-02 18:00:00"), (2, 3, "2025-01-02 18:00:00"))
-    upsert.merge_batches(spark, table, both)
-    assert {(r.line_id, r.qty) for r in upsert.current_table(spark, table).collect()} == {(1, 7), (2, 3)}
-    runs = len(list((tmp_path / "state" / "runs").iterdir()))
-    upsert.merge_batches(spark, table, both)
-    assert len(list((tmp_path / "state" / "runs").iterdir())) == runs
+    for _ in range(2):
+        upsert.merge_months(both, table)
+        assert {(r.line_id, r.qty) for r in upsert.current_table(spark, table).collect()} == {(1, 7), (2, 3)}
 
 
 def test_stock_snapshot_of_an_earlier_day_has_no_later_count(spark, sf0001, tmp_path):
