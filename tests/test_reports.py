@@ -2,7 +2,8 @@
 
 import pytest
 
-from stockframe.plans import file_sets, monitor_table, partner_stock, replenishment, stock_positions
+from stockframe.plans import file_sets, monitor_table, moving_average, partner_stock, promises
+from stockframe.plans import replenishment, stock_positions
 from stockframe.plans import sales_reports as sr
 from stockframe.plans import stock_reports as st
 from tests.compare import assert_same
@@ -43,6 +44,10 @@ CASES = [
     (st.region_net_transfer, st.REGION_NET_TRANSFER_SQL),
     (stock_positions.stock_position_by_location, stock_positions.STOCK_POSITION_BY_LOCATION_SQL),
     (stock_positions.stock_shrinkage, stock_positions.STOCK_SHRINKAGE_SQL),
+    (stock_positions.lost_sales_estimate, stock_positions.LOST_SALES_ESTIMATE_SQL),
+    (promises.store_allocation_plan, promises.STORE_ALLOCATION_PLAN_SQL),
+    (promises.order_promise_dates, promises.ORDER_PROMISE_DATES_SQL),
+    (moving_average.stock_value_month_end, moving_average.STOCK_VALUE_MONTH_END_SQL),
     (file_sets.feed_quantities, file_sets.FEED_QUANTITIES_SQL),
     (monitor_table.inventory_monitor_table, monitor_table.INVENTORY_MONITOR_TABLE_SQL),
     (replenishment.replenishment_plan, replenishment.REPLENISHMENT_PLAN_SQL),
