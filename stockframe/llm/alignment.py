@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockframe.functions.channels import UNICODE_WHITESPACE
 from stockframe.llm.corpus import read_table, slices
+from stockframe.llm.tokens import byte_names
 from stockframe.operators.tables import write_table
 
 #: Words and documents that a task aligns at once, and words whose alignment it remembers.
@@ -43,9 +44,7 @@ def _byte_tokens(path: str) -> list[bytes]:
     """The bytes of each token of a byte-level BPE file, in the order of ids."""
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [byte for byte in range(256) if byte not in plain]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(rest)}
+    byte_of = byte_names()
     merged = ("".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"])
     tokens = sorted((i, token) for token, i in model["vocab"].items() if all(c in byte_of for c in token))[: 256 + len(model["merges"])]
     if [token for _, token in tokens[256:]] != list(merged) or [i for i, _ in tokens] != list(range(len(tokens))):

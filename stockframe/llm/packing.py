@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockframe.llm.corpus import read_table, slices
-from stockframe.llm.tokens import WordEncoder, default_tokenizer
+from stockframe.llm.tokens import default_tokenizer, word_encoder
 from stockframe.operators.tables import write_table
 
 #: Pieces that one group of islands packs, islands per group, members of an island,
@@ -29,7 +29,7 @@ def pieces(
     """Documents as ids cut at ``capacity``: doc_id, piece, start, length, ids_crc32."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows = [
                 (doc_id, number, at // 4, len(part := ids[at : at + 4 * capacity]) // 4, zlib.crc32(part))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stockframe.llm.corpus import read_table, slices
-from stockframe.llm.tokens import WordEncoder, default_tokenizer
+from stockframe.llm.tokens import default_tokenizer, word_encoder
 from stockframe.operators.tables import write_table
 from stockframe.session import scratch_path
 
@@ -103,7 +103,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int | None, i
     """``doc_id`` and its ``ids`` as little-endian integers of 16 bits where the vocabulary allows, else 32."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, narrow=True)
+        encoder = word_encoder(tokenizer, narrow=True)
         end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
         for batch in slices(batches):
             ids = [raw + end for raw in encoder.encode(batch.column(1).to_pylist())]
