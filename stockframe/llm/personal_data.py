@@ -69,7 +69,7 @@ CUES = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 #: Words before a span that speak for a product, a reference or a figure.
 OTHER_USES = frozenset("version release isbn order invoice part model serial chapter section figure table page room street company".split())
 
-#: Size of the hashed feature space, and spans that the classifier learns from at most.
+#: Size of the hashed feature space, and about how many spans the classifier learns from at most.
 FEATURES, TRAINING_SPANS = 1 << 12, 20_000
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -264,7 +264,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     kinds have a score of 1 and are never dropped; the others don't overlap
     them. A null or empty text has no spans. Every row gives one row, also if its id
     repeats or is null; other columns are ignored. The driver gathers one row
-    for each pattern of votes and at most ``TRAINING_SPANS`` spans.
+    for each pattern of votes and a sample of about ``TRAINING_SPANS`` spans.
     """
     id_type = documents.schema[id_col].dataType.simpleString()
     found = documents.select(F.col(id_col).alias("id"), text_col).mapInArrow(_find, f"id {id_type}, found array<{_SPAN}>")
@@ -276,7 +276,8 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
         codes = np.array([row.votes for row in rows])
         patterns = codes[:, None] // 3 ** np.arange(LABELERS) % 3 - 1
         chance, _ = estimate_reliabilities(patterns, np.array([row["count"] for row in rows], float))
-        sample = spans.orderBy(F.xxhash64("features"), "votes").limit(TRAINING_SPANS).collect()
+        share = TRAINING_SPANS / sum(row["count"] for row in rows)
+        sample = (spans.sample(share, seed=7) if share < 1 else spans).collect() or spans.limit(1).collect()
         known = dict(zip(codes.tolist(), chance))
         weights = train_classifier(np.array([row.features for row in sample]), np.array([known[row.votes] for row in sample]))
     kept = found.mapInArrow(_decide(weights), f"id {id_type}, spans array<struct<kind:string,start:int,end:int,score:double>>")
