@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stockframe.llm.corpus import read_table, slices
+from stockframe.llm.corpus import free_name, read_table, slices
 
 #: Rows of each language that the model learns from at most, and the terms it keeps (the most frequent ones).
 TRAINING_ROWS, TERMS = 1_000, 100_000
@@ -120,11 +120,9 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
 
     Every word of the whole text counts. A null text and one without a letter
     get ``und`` and 0, as does any text if the model has learned no language.
-    Columns of these two names are replaced.
+    Columns of these two names are replaced, others stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    letter = re.compile(r"[^\W\d_]")
-
     @F.arrow_udf("lang_pred string, score double")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, known, table = shared.value, {}, None
@@ -132,7 +130,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
             out = []
             for at in range(0, len(texts), 512):
                 part = texts.slice(at, 512).to_pylist()
-                split = [text.split() if model.languages and letter.search(text or "") else [] for text in part]
+                split = [text.split() if model.languages and any(map(str.isalpha, text or "")) else [] for text in part]
                 new = list({chunk for chunks in split for chunk in chunks if chunk not in known})
                 if table is None or len(known) + len(new) > len(table):
                     known = {}
@@ -153,8 +151,10 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
                 [pa.array([x for x, _ in out], pa.string()), pa.array([y for _, y in out], pa.float64())], ["lang_pred", "score"]
             )
 
-    marked = documents.drop("lang_pred", "score").withColumn("guess", guess(text_col))
-    return marked.select("*", "guess.lang_pred", "guess.score").drop("guess")
+    kept = documents.drop("lang_pred", "score")
+    found = free_name(kept, "guess")
+    marked = kept.withColumn(found, guess(text_col))
+    return marked.select(*kept.columns, f"{found}.lang_pred", f"{found}.score")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

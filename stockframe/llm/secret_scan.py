@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from stockframe.llm.corpus import read_table
+from stockframe.llm.corpus import free_name, read_table
 
 #: Kinds in the order that breaks ties, each with its pattern and the pattern a whole match must meet.
 PATTERNS = {
@@ -170,22 +170,23 @@ def find_secrets(documents: DataFrame, text_col: str = "text") -> DataFrame:
         # Hex runs below the least length end no other run, so only long ones need to be found.
         pattern = r"(?<![0-9a-f])[0-9a-f]{24,}" if kind == "hex" else pattern
         base.append(labelled(F.filter(matches(text, pattern), _meets(whole)), rank, kind))
+    own = free_name(documents, "base_spans")
     limit = F.create_map(*[F.lit(x) for pair in grades.items() for x in pair]) if grades else None
 
     def secret(m: Column) -> Column:
-        apart = ~F.exists("base_spans", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+        apart = ~F.exists(own, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
         below = F.coalesce(limit[_band(m["start"], m["end"])], F.lit(99)) if limit is not None else F.lit(99)
         return apart & F.coalesce(_let(randomness(m["value"]), _grade) < below, F.lit(False))
 
     added = labelled(F.filter(matches(text, CANDIDATE), secret), len(PATTERNS), "random")
-    marked = documents.drop("spans").withColumn("base_spans", F.concat(*base))
-    spans = F.transform(F.array_sort(F.concat("base_spans", added)), lambda s: s.dropFields("rank"))
-    return marked.withColumn("spans", spans).drop("base_spans")
+    marked = documents.drop("spans").withColumn(own, F.concat(*base))
+    spans = F.transform(F.array_sort(F.concat(own, added)), lambda s: s.dropFields("rank"))
+    return marked.withColumn("spans", spans).drop(own)
 
 
 def redact(documents: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with every secret in ``text_col`` replaced by ``mark``; all rows and columns stay."""
-    text, state = F.col(text_col), "struct<at:int,out:array<string>>"
+    text, state = F.col("text"), "struct<at:int,out:array<string>>"
 
     def cut(done: Column, span: Column) -> Column:
         more = F.array(F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0))), F.lit(mark))
@@ -195,9 +196,10 @@ def redact(documents: DataFrame, text_col: str = "text", mark: str = "[SECRET]")
 
     start = F.struct(F.lit(0).alias("at"), F.array().alias("out")).cast(state)
     rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    found = find_secrets(documents, text_col)
+    # The other columns travel in one of their own, so that none of them meets the found secrets.
+    found = find_secrets(documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
     clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, cut, rest)).otherwise(text)
-    return found.withColumn(text_col, clean).select(documents.columns)
+    return found.select(*[(clean if name == text_col else F.col("row")[name]).alias(name) for name in documents.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
