@@ -2,157 +2,214 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, NGram, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockframe.llm.corpus import read_table
 from stockframe.operators.tables import write_table
 
-#: Notices by licence family, as their authors ask users to write them.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the Apache License."],
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.", "You can redistribute it and/or modify it under the terms of the GNU General Public License."],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL": ["Licensed under the GNU Affero General Public License, version 3."],
-    "BSD": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted."],
+#: Names of each licence family in notices; the last ones are SPDX identifiers.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license", "Apache License", "Apache-2.0"],
+    "MIT": ["MIT License", "MIT"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL license", "GPL version 3", "GPL-2.0", "GPL-3.0"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL license", "LGPL-2.1", "LGPL-3.0"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL license", "AGPL-3.0"],
+    "BSD": ["BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "3-clause BSD license", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
+    "MPL-2.0": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL 2.0", "MPL-2.0"],
+    "CC-BY": ["Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License", "CC BY 4.0", "CC BY 3.0", "CC-BY-4.0"],
+    "CC-BY-SA": ["Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA-4.0"],
+    "CC-BY-NC": ["Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial License", "CC BY-NC 4.0", "CC BY-NC 3.0", "CC-BY-NC-4.0"],
+    "CC0": ["CC0 1.0 Universal", "CC0 1.0", "CC0-1.0"],
+}
+#: How a notice grants the licence that it names.
+GRANTS = [
+    "Licensed under the {}.", "Released under the {}.", "This work is licensed under a {}.", "Distributed under the terms of the {}.",
+    "This software is available under the {}; see the file LICENSE.", "You may use, copy and share this under {}.", "License: {}", "SPDX-License-Identifier: {}",
+]
+#: Standard notices that grant the rights in their own words.
+NOTICES = {
+    "Apache-2.0": ["You may not use this file except in compliance with the License.", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS."],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."],
+    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation."],
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation."],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0": ["To the extent possible under law, the author has waived all copyright. Dedicated to the public domain under CC0 1.0."],
+    "CC0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "Dedicated to the public domain under CC0 1.0."],
 }
-#: Openings that stand before a notice in practice; they make the training rows vary.
-OPENINGS = ["", "Copyright 2020 the authors. ", "This document is ", "All content on this page: ", "Note: ", "(c) 2019. "]
+#: Sentences that speak of licences and rights but grant none; they teach the unknown class.
+MENTIONS = [
+    "A driving license is required for this job.", "The license fee is due at the end of each year.", "She lost her license after the accident.",
+    "The city issued a new license to the restaurant.", "Copyright law protects the work of authors.", "The general public was not allowed to enter.",
+    "The software is distributed to all schools free of charge.", "Students at MIT built the first version.", "The Apache helicopter landed near the village.",
+    "Permission to build was granted by the council.", "The terms of the contract were not published.", "The new version 2.0 of the software was released in May.",
+    "The creative commons of the town is a public domain.", "The foundation published a report on free software.", "Which license should I choose for my project?",
+    "The company changed the license of its database last year.",
+]
 UNKNOWN = "unknown"
-#: Texts whose paragraphs teach the unknown class, about how many of these paragraphs
-#: are used, and the hashed feature space.
-BACKGROUND_TEXTS, BACKGROUND_ROWS, FEATURES = 1_000, 4_000, 1 << 14
+#: Texts whose paragraphs teach the unknown class, and about how many of these paragraphs are used.
+BACKGROUND_TEXTS, BACKGROUND_ROWS = 1_000, 4_000
 SEED = 11
 #: Share of a template's word pairs that a paragraph must hold to confirm a prediction.
 CONFIRMED = 0.8
+#: A line ends its paragraph after a closing mark or before an empty line; other lines are wrapped.
+PARAGRAPH_END = r"(?<=[.!?:;…。！？])[ \t\r]*\n|\n[ \t\r]*\n"
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def paragraphs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line of every text: doc_id, paragraph (from 0), line."""
-    return documents.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "line"))
+    """Every paragraph of every text with its wrapped lines joined: doc_id, paragraph (from 0), words."""
+    parts = documents.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, PARAGRAPH_END)).alias("paragraph", "line"))
+    return parts.select("doc_id", "paragraph", _words(F.col("line")).alias("words"))
 
 
 def ordinary_paragraphs(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """A bounded sample of paragraphs that are no notices, written as a table: line, words."""
-    texts = documents.select(F.col(text_col).alias("text"))
+    """A bounded sample of paragraphs unlike any notice, written as a table: words."""
+    texts = documents.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
     texts = texts.sample(min(1.0, BACKGROUND_TEXTS / max(1, documents.count())), seed=SEED)
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("words", _words(F.col("line")))
-    lines = write_table(lines.where(F.size("words") > 0), None, "paragraphs")
-    lines = lines.sample(min(1.0, BACKGROUND_ROWS / max(1, lines.count())), seed=SEED)
-    legal = F.exists("words", lambda w: w.isin("license", "licensed", "licence", "copyright", "redistribution"))
-    like = F.greatest(*[template_similarity(F.col("words"), F.lit(family)) for family in TEMPLATES])
-    return write_table(lines.where(~legal & (like < 0.5)), None, "ordinary-paragraphs")
+    rows = write_table(paragraphs(texts, "id", "text").where(F.size("words") > 0).select("words"), None, "paragraphs")
+    rows = rows.sample(min(1.0, BACKGROUND_ROWS / max(1, rows.count())), seed=SEED)
+    return write_table(rows.where(template_similarity(F.col("words")) < 0.5), None, "ordinary-paragraphs")
 
 
-def cue_words(ordinary: DataFrame) -> list[str]:
-    """The third of each template's words that ordinary paragraphs use least.
+def training_notices() -> list[tuple[str, str, int]]:
+    """(text, family, fold) of every grant of every name and every standard notice.
 
-    A paragraph without any of them lacks more than a fifth of the word pairs
-    of every template, so no template can confirm it.
+    Fold 1 holds every third wording, so that the calibration sees notices whose
+    wording the classifier has not learned.
     """
-    templates = [set(_split(text)) for texts in TEMPLATES.values() for text in texts]
-    used = ordinary.select(F.explode("words").alias("word")).where(F.col("word").isin(*set().union(*templates)))
-    counts = {row.word: row["count"] for row in used.groupBy("word").count().collect()}
-    rarest = [sorted(words, key=lambda w: (counts.get(w, 0), w))[: -(-len(words) // 3)] for words in templates]
-    return sorted(set().union(*rarest))
+    rows = []
+    for family, names in NAMES.items():
+        texts = [grant.format(name) for name, grant in product(names, GRANTS)]
+        rows += [(text, family, int(at % 3 == 2)) for at, text in enumerate(texts)]
+        rows += [(text, family, 0) for text in NOTICES.get(family, [])]
+    return rows
 
 
 class LicenseModel:
-    """Word and word-pair features, a multinomial regression, and the calibration of its margin."""
+    """Word and word-pair features, a sparse multinomial regression, and the calibration of its margin."""
 
-    def __init__(self, features: PipelineModel, classifier: LogisticRegressionModel, calibration: LogisticRegressionModel, families: list[str]) -> None:
-        self.features, self.classifier, self.calibration, self.families = features, classifier, calibration, families
+    def __init__(self, features: PipelineModel, classifier: LogisticRegressionModel, families: list[str]) -> None:
+        self.features, self.classifier, self.families = features, classifier, families
+        self.slope, self.base = 1.0, 0.0
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``best`` (index of the likeliest family) and ``margin`` (its log odds against unknown)."""
         scored = self.classifier.transform(self.features.transform(rows)).withColumn("raw", vector_to_array("rawPrediction"))
         top = F.array_max(F.slice("raw", 2, len(self.families) - 1))
-        scored = scored.withColumn("margin", top - F.col("raw")[0]).withColumn("best", F.array_position("raw", top) - 1)
+        scored = scored.withColumn("margin", top - F.col("raw")[0]).withColumn("best", F.array_position(F.slice("raw", 2, len(self.families) - 1), top))
         return scored.drop("raw", "rawPrediction", "probability", "prediction", "features", "pairs", "terms")
 
     def probability(self) -> Column:
         """Calibrated probability that the best family is right."""
-        slope, base = float(self.calibration.coefficients[0]), float(self.calibration.intercept)
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("margin") * slope + base)))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("margin") * self.slope + self.base)))
+
+    def cue_words(self, usage: dict[str, int]) -> list[str] | None:
+        """Words of which every paragraph with a probability of 0.5 or more holds at least one.
+
+        A margin is the intercept plus the weights of the terms that occur. Words
+        are taken, rare ones in ``usage`` first, until the positive weights of all
+        terms without such a word can no longer lift any family to that
+        probability. None if no choice of words can ensure this.
+        """
+        weights, intercepts = self.classifier.coefficientMatrix.toArray(), self.classifier.interceptVector.toArray()
+        gains = np.maximum(weights[1:] - weights[0], 0.0)
+        limits = -self.base / self.slope - (intercepts[1:] - intercepts[0]) - 1e-6
+        if self.slope <= 0 or (limits <= 0).any():
+            return None
+        terms = [term.split(" ") for term in self.features.stages[-1].vocabulary]
+        holding: dict[str, list[int]] = {}
+        for at, words in enumerate(terms):
+            for word in words:
+                holding.setdefault(word, []).append(at)
+        left, cues = gains.copy(), []
+        while (over := left.sum(1) >= limits).any():
+            worth = {word: left[over][:, at].sum() / (1 + usage.get(word, 0)) for word, at in holding.items()}
+            cues.append(max(worth, key=worth.get))
+            left[:, holding.pop(cues[-1])] = 0.0
+        return sorted(cues)
 
 
 def train(ordinary: DataFrame) -> LicenseModel:
-    """Learn families from the templates and the unknown class from ``ordinary`` paragraphs (column words).
+    """Learn families from notices, and the unknown class from mentions and ``ordinary`` paragraphs (column words).
 
-    Half of all rows train the classifier; its margins on the other half calibrate it.
+    A first classifier without the fold of held-out wordings gives the margins
+    that calibrate; the classifier that is returned has learned from all rows.
     """
     spark = ordinary.sparkSession
-    families = [UNKNOWN, *TEMPLATES]
-    notices = [(opening + text, float(families.index(family))) for family, texts in TEMPLATES.items() for text in texts for opening in OPENINGS]
-    known = spark.createDataFrame(notices, "line string, label double").select(_words(F.col("line")).alias("words"), "label")
-    rows = known.union(ordinary.select("words", F.lit(0.0))).withColumn("fold", F.pmod(F.xxhash64("words", "label"), F.lit(2)))
-    rows = write_table(rows.coalesce(4), None, "licence-training")
-    features = Pipeline(
-        stages=[
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features"),
-        ]
-    ).fit(rows)
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40)
-    # An empty class still needs its place, so one row of each stays in the training half.
-    anchors = rows.dropDuplicates(["label"])
-    classifier = regression.fit(features.transform(rows.where("fold = 0").union(anchors)))
-    model = LicenseModel(features, classifier, None, families)
-    judged = model.score(rows.where("fold = 1")).withColumn("right", (F.col("label") == F.col("best")).cast("double"))
+    families = [UNKNOWN, *NAMES]
+    texts = [(text, float(families.index(family)), fold) for text, family, fold in training_notices()]
+    texts += [(text, 0.0, at % 2) for at, text in enumerate(MENTIONS)]
+    known = spark.createDataFrame(texts, "line string, label double, fold int").select(_words(F.col("line")).alias("words"), "label", "fold")
+    others = ordinary.select("words", F.lit(0.0), F.pmod(F.xxhash64("words"), F.lit(2)).cast("int"))
+    rows = write_table(known.union(others).coalesce(4), None, "license-training")
+    terms = [NGram(n=2, inputCol="words", outputCol="pairs"), SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")]
+    # Only terms of notices and mentions count; all other words leave a margin unchanged.
+    features = Pipeline(stages=[*terms, CountVectorizer(binary=True, inputCol="terms", outputCol="features")]).fit(known)
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.9, standardization=False, maxIter=60)
+    learned = features.transform(rows).select("words", "features", "label", "fold").coalesce(1).cache()
+    judged = LicenseModel(features, regression.fit(learned.where("fold = 0")), families).score(rows.where("fold = 1"))
+    judged = judged.withColumn("right", (F.col("label") == F.col("best")).cast("double"))
     margins = VectorAssembler(inputCols=["margin"], outputCol="x").transform(judged.select("margin", "right"))
-    model.calibration = LogisticRegression(featuresCol="x", labelCol="right", regParam=1e-4, family="binomial").fit(margins)
+    model = LicenseModel(features, regression.fit(learned), families)
+    calibration = LogisticRegression(featuresCol="x", labelCol="right", regParam=1e-3, family="binomial").fit(margins)
+    model.slope, model.base = float(calibration.coefficients[0]), float(calibration.intercept)
+    learned.unpersist()
     return model
 
 
-def template_similarity(words: Column, family: Column) -> Column:
-    """Largest share of the word pairs of a family's templates that ``words`` holds."""
-    pairs = {name: [_pairs(text) for text in texts] for name, texts in TEMPLATES.items()}
-    table = F.create_map(*[x for name, sets in pairs.items() for x in (F.lit(name), F.array(*[F.array(*map(F.lit, one)) for one in sets]))])
-    own = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    shares = F.transform(table[family], lambda one: F.size(F.array_intersect(one, own)) / F.size(one))
-    return F.when(F.size(words) > 1, F.array_max(shares)).otherwise(0.0)
+def template_similarity(words: Column, family: Column | None = None) -> Column:
+    """Largest share of the word pairs of a template that ``words`` holds, over the templates of one family or all.
 
-
-def _split(text: str) -> list[str]:
-    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    Templates are the standard notices and the names of licences; a name of one word counts as that word.
+    """
+    marks = {name: [_marks(text) for text in [*names, *NOTICES.get(name, [])]] for name, names in NAMES.items()}
+    literal = lambda sets: F.array(*[F.array(*map(F.lit, one)) for one in sets])
+    if family is None:
+        templates = literal([one for sets in marks.values() for one in sets])
+    else:
+        templates = F.create_map(*[x for name, sets in marks.items() for x in (F.lit(name), literal(sets))])[family]
+    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    own = F.concat(words, pairs)
+    return F.array_max(F.transform(templates, lambda one: F.size(F.array_intersect(one, own)) / F.size(one)))
 
 
-def _pairs(text: str) -> list[str]:
-    words = _split(text)
-    return sorted({" ".join(pair) for pair in zip(words, words[1:])})
+def _marks(text: str) -> list[str]:
+    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    return sorted({" ".join(pair) for pair in zip(words, words[1:])}) or words
 
 
 def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence paragraphs: doc_id, paragraph, license, probability, similarity.
 
-    A paragraph is a line. Only those that hold a cue word of some template are
-    scored, as no other can be confirmed. Those more likely unknown than
-    licensed, by the calibrated probability, are left out; predictions that no
-    template of the family confirms are reported as ``unknown``. Null and empty
+    Lines that end without a closing mark go on in the next line, so wrapped
+    notices are judged whole. Paragraphs less likely a notice than not, by the
+    calibrated probability, are left out; predictions that no template of the
+    family confirms are reported as ``unknown``. Paragraphs without a cue word
+    are not scored, as none of them can reach that probability. Null and empty
     texts have no paragraph. Repeated rows are each reported; other columns are
     ignored.
     """
     ordinary = ordinary_paragraphs(documents, text_col)
-    model, cues = train(ordinary), cue_words(ordinary)
-    lines = paragraphs(documents, id_col, text_col)
-    lines = lines.where(F.exists(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), lambda w: w.isin(*cues)))
-    lines = lines.withColumn("words", _words(F.col("line")))
+    model = train(ordinary)
+    known = sorted({word for term in model.features.stages[-1].vocabulary for word in term.split(" ")})
+    used = ordinary.select(F.explode("words").alias("word")).where(F.col("word").isin(known)).groupBy("word").count()
+    cues = model.cue_words({row.word: row["count"] for row in used.collect()})  # words of the notices at most
+    rows = paragraphs(documents, id_col, text_col)
+    if cues is not None:
+        rows = rows.where(F.exists("words", lambda w: w.isin(*cues)))
     names = F.array(*map(F.lit, model.families))
-    likely = model.score(lines).withColumn("probability", model.probability()).where("probability >= 0.5")
+    likely = model.score(rows).withColumn("probability", model.probability()).where("probability >= 0.5")
     likely = likely.withColumn("family", names[F.col("best").cast("int")])
     likely = likely.withColumn("similarity", template_similarity(F.col("words"), F.col("family")))
     license_ = F.when(F.col("similarity") >= CONFIRMED, F.col("family")).otherwise(UNKNOWN).alias("license")

@@ -180,7 +180,7 @@ def test_secrets_and_redaction(spark, no_documents):
 
 
 def test_licenses(spark, no_documents):
-    lines = [sentence(12) for _ in range(300)]
+    lines = [sentence(12) + "." for _ in range(300)]
     rows = [(1, "\n".join([lines[0], "Released under the MIT License.", lines[1]])), (2, lines[2]), (3, None), *((9 + i, x) for i, x in enumerate(lines))]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.paragraph, r.license) for r in found if r.license != "unknown"] == [(1, 1, "MIT")]
