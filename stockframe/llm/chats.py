@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockframe.llm.corpus import read_table
 
@@ -14,6 +14,11 @@ NARRATOR = "system"
 PART_TURNS = 64
 
 
+def _plain(text: Column) -> Column:
+    """``text`` without anything that reads as a mark."""
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("<\\|")), F.lit("|>"), F.lit("\\|>"))
+
+
 def perspectives(
     turns: DataFrame, chat_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
@@ -27,6 +32,8 @@ def perspectives(
     number come first, in part -1; an empty or null text is an empty turn; a
     turn without a speaker is spoken by ``unknown``. Equal turn numbers are
     ordered by speaker and text. A chat that has only a narrator gives no row.
+    Marks inside names and texts get a backslash before their bar, so that no
+    participant can open or close a turn.
     """
     told = turns.select(
         F.col(chat_col).alias("chat_id"),
@@ -41,10 +48,10 @@ def perspectives(
 
     own = lambda t: t["speaker"] == F.col("assistant")
     narrated = lambda t: t["speaker"] == NARRATOR
-    name = lambda t: F.when(own(t), "assistant").when(narrated(t), NARRATOR).otherwise(F.concat(F.lit("user name="), t["speaker"]))
+    name = lambda t: F.when(own(t), "assistant").when(narrated(t), NARRATOR).otherwise(F.concat(F.lit("user name="), _plain(t["speaker"])))
     before, after = OPEN.split("{role}")
     pieces = F.transform(
-        "turns", lambda t: F.struct(F.concat(F.lit(before), name(t), F.lit(after)).alias("head"), F.concat(t["words"], F.lit(CLOSE)).alias("body"), own(t).alias("learned"))
+        "turns", lambda t: F.struct(F.concat(F.lit(before), name(t), F.lit(after)).alias("head"), F.concat(_plain(t["words"]), F.lit(CLOSE)).alias("body"), own(t).alias("learned"))
     )
     state = "struct<at:int,mask:array<struct<start:int,end:int>>>"
 

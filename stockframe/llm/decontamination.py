@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockframe.llm.corpus import read_table, slices
+from stockframe.operators.tables import write_table
 
 #: Items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
@@ -96,7 +97,10 @@ class Shingler:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
-        """Hashes of all runs of ``size`` words, where a word is letters and digits in lower case."""
+        """Hashes of all runs of ``size`` words, where a word is letters and digits in lower case.
+
+        Fewer words are one run.
+        """
         chunks = (text or "").split()
         if len(self.known) > self.remembered:
             self.known.clear()
@@ -104,9 +108,10 @@ class Shingler:
             words = _WORD.findall(chunk.lower())
             self.known[chunk] = b"".join(xxhash.xxh64_digest(word.encode("utf-8", "surrogatepass")) for word in words)
         words = np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.uint64)
-        count = max(0, len(words) - self.size + 1)
+        size = min(self.size, len(words))
+        count = len(words) - size + 1 if size else 0
         runs = np.zeros(count, np.uint64)
-        for at in range(self.size):
+        for at in range(size):
             runs = (runs + words[at : at + count]) * np.uint64(0x9E3779B97F4A7C15)
             runs ^= runs >> np.uint64(29)
         return runs
@@ -137,10 +142,11 @@ def benchmark_leaks(
     the item is one window. Those that share enough shingles with the benchmark
     are fingerprinted, looked up within ``RADIUS`` bits, and compared by the
     weighted Jaccard similarity of their shingles, each weighted by how often
-    it occurs. Null texts match nothing, nor do items of fewer than ``shingle``
-    words, which cannot be told from common phrases. Repeated documents and
-    repeated items are each reported.
-    The benchmark is the query set: it is read in passes of ``ITEMS_PER_PASS``.
+    it occurs. An item of fewer than ``shingle`` words cannot be told from a common
+    phrase, so it matches only texts that consist of the same words. Null texts
+    match nothing. Repeated documents and repeated items are each reported.
+    The benchmark is the query set: it is read in passes of ``ITEMS_PER_PASS``,
+    and the index of one pass is dropped before the next is built.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
@@ -165,6 +171,9 @@ def benchmark_leaks(
                     yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
 
         leaks = documents.select(id_col, text_col).mapInArrow(run, schema)
+        if passes > 1:
+            leaks = write_table(leaks, None, "benchmark-leaks")
+            index.destroy()
         found = found.union(leaks) if found else leaks
     return found
 
