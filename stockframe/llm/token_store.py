@@ -117,8 +117,10 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int | None, i
 def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in slices(batches):
-        for raw, width in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own = np.bincount(np.frombuffer(raw, f"<u{width}"), minlength=len(total))
+        rows, widths = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for width in set(widths):
+            joined = b"".join(raw for raw, own in zip(rows, widths) if own == width)
+            own = np.bincount(np.frombuffer(joined, f"<u{width}"), minlength=len(total))
             own[: len(total)] += total
             total = own
     seen = np.flatnonzero(total)

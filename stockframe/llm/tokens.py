@@ -82,15 +82,20 @@ class WordEncoder:
         self.letters = LetterEncoder.of(path)
         self.known: dict[str, bytes] = {}
 
+    def _learn_letters(self, new: set[str]) -> set[str]:
+        """Learn words of plain letters, alone or before a comma or stop; return the others."""
+        takes, known = self.letters.takes, self.known
+        whole = [word for word in new if word.isalpha() and (word.isascii() or takes(word))]
+        new = new.difference(whole)
+        closed = [word for word in new if word[-1] in ".," and takes(word[:-1])]
+        ids, ends = self.letters.encode([*whole, *[word[:-1] for word in closed]])
+        raw, ends = ids.astype(self.kind).tobytes(), (ends * int(self.kind[-1])).tolist()
+        coded = [raw[a:b] for a, b in zip([0, *ends], ends)]
+        known.update(zip(whole, coded))
+        known.update((word, stem + known[word[-1]]) for word, stem in zip(closed, coded[len(whole) :]))
+        return new.difference(closed)
+
     def _learn(self, words: list[str]) -> None:
-        if self.letters:
-            plain = [word for word in words if self.letters.takes(word)]
-            ids, ends = self.letters.encode(plain)
-            raw, ends = ids.astype(self.kind).tobytes(), (ends * int(self.kind[-1])).tolist()
-            self.known.update((word, raw[a:b]) for word, a, b in zip(plain, [0, *ends], ends))
-            words = [word for word in words if word not in self.known]
-            if not words:
-                return
         coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, self.kind)
         raw = ids.tobytes()
@@ -117,6 +122,10 @@ class WordEncoder:
 
     def _learn_new(self, new: set[str]) -> None:
         known = self.known
+        if not known:
+            self._learn([".", ","])
+        if self.letters:
+            new = self._learn_letters(new)
         parts = {word: self._parts(word) for word in new}
         plain = {part for pair in parts.values() for part in pair if part and part not in known}
         if plain:
