@@ -102,14 +102,14 @@ def _branch_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 copy = host, xxhash.xxh64_intdigest(page or "") >> 1
                 if copy not in known:
                     known.add(copy)
-                    seen.update((*copy, branch, xxhash.xxh64_intdigest(text) >> 1) for branch, text in blocks(page) if not INSIDE.search(branch))
+                    seen.update((*copy, branch, xxhash.xxh64_intdigest(text) >> 1) for branch, text in blocks(page))
             columns = [*zip(*seen)] or [()] * 4
             kinds = [pa.string(), pa.int64(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["host", "page", "branch", "text"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """``host``, ``branch`` and ``importance`` for branches that presentation leaves open.
+    """``host``, ``branch`` and ``importance`` for branches that presentation does not rule out, also those inside articles.
 
     ``pages`` has ``host`` and ``html``. Importance is the entropy of a
     branch's texts over all different pages of the host, as a share of the
@@ -127,8 +127,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """``pages`` with ``text``: the blocks of the main text, one per line.
 
     Branches that are named as navigation, notices, adverts, forms or comments
-    go first; of the rest outside an article, those of low importance on their
-    site. Null and empty pages have an empty text; pages without a host are
+    go first; of the rest, also inside an article, those of low importance on
+    their site. Null and empty pages have an empty text; pages without a host are
     one site. A column named ``text`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))

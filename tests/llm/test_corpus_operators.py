@@ -248,3 +248,10 @@ def test_copied_pages_keep_their_text(spark):
     rows = [(i, f"http://{'a' if i < 20 else 'b'}.example/{i}", page) for i, page in enumerate(pages)]
     found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.text for r in found.collect()} == {"Only one", "\n".join(paragraphs)}
+
+
+def test_repeated_blocks_inside_articles_go(spark):
+    article = "<article><h1>Title {0}</h1><p>Own text {0}</p><div class=box>Read us every day</div></article>"
+    rows = [(i, f"http://a.example/{i}", article.format(i)) for i in range(12)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Title {i}\nOwn text {i}" for i in range(12)}
