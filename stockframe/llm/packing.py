@@ -6,6 +6,7 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from stockframe.operators.tables import write_table
 
 #: Pieces that one group of islands packs, islands per group, members of an island,
 #: children per epoch, and epochs (elites move to the next island after each).
-GROUP, ISLANDS, MEMBERS, CHILDREN, EPOCHS = 4_000, 2, 3, 4, 2
+GROUP, ISLANDS, MEMBERS, CHILDREN, EPOCHS = 4_000, 2, 6, 24, 2
 #: A sequence this full is kept; pieces of emptier ones are packed again with those of other groups.
 WELL_FILLED = 0.998
 
@@ -98,27 +99,31 @@ def _bins(place: Iterable[int]) -> list[list[int]]:
 
 
 def evolve(sizes: list[int], members: list[list[list[int]]], capacity: int, seed: int) -> list[list[list[int]]]:
-    """One epoch of an island: its population, best first. It stops early at the least possible number of bins."""
-    rng, least = random.Random(seed), -(-sum(sizes) // capacity)
+    """One epoch of an island: its population, best first.
+
+    The least possible number of bins does not end it, since the room may still be
+    spread over many of them. It stops early only when all bins but one are full.
+    """
+    rng = random.Random(seed)
+    full, rest = divmod(sum(sizes), capacity)
+    best = -full - (rest > 0), full + (rest / capacity) ** 2
     while len(members) < MEMBERS:
         cut = rng.random() * 0.3
         late = {i for i in range(len(sizes)) if members and rng.random() < cut}
         first = best_fit(sizes, (i for i in range(len(sizes)) if i not in late), capacity, [])
-        members.append(best_fit(sizes, late, capacity, first))
-        if len(members[-1]) == least:
-            break
+        members = [*members, best_fit(sizes, late, capacity, first)]
 
-    def score(bins: list[list[int]]) -> tuple[int, float]:
-        return fitness(sizes, bins, capacity)
+    def scored(bins: list[list[int]]) -> tuple[tuple[int, float], list[list[int]]]:
+        return fitness(sizes, bins, capacity), bins
 
+    population = sorted(map(scored, members), key=itemgetter(0), reverse=True)
     for _ in range(CHILDREN):
-        members.sort(key=score, reverse=True)
-        if len(members[0]) == least or len(members) < 2:
+        if population[0][0] >= best:
             break
-        one, other = rng.sample(members, 2)
-        members = [*members, crossover(sizes, one, other, capacity, rng)]
-        members = sorted(members, key=score, reverse=True)[:MEMBERS]
-    return sorted(members, key=score, reverse=True)
+        (_, one), (_, other) = rng.sample(population, 2)
+        population.append(scored(crossover(sizes, one, other, capacity, rng)))
+        population = sorted(population, key=itemgetter(0), reverse=True)[:MEMBERS]
+    return [bins for _, bins in population]
 
 
 def _pack_groups(items: DataFrame, groups: int, capacity: int) -> DataFrame:

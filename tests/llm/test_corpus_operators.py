@@ -255,3 +255,14 @@ def test_repeated_blocks_inside_articles_go(spark):
     rows = [(i, f"http://a.example/{i}", article.format(i)) for i in range(12)]
     found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Title {i}\nOwn text {i}" for i in range(12)}
+
+
+@pytest.mark.parametrize("seed", [0, 3])
+def test_evolved_packing_beats_best_fit(seed):
+    rng = random.Random(seed)
+    sizes, population = [rng.randint(200, 1100) for _ in range(400)], []
+    for epoch in (1, 2):
+        population = packing.evolve(sizes, population, 2048, epoch)
+    assert sorted(item for one in population[0] for item in one) == list(range(400))
+    assert all(sum(sizes[item] for item in one) <= 2048 for one in population[0])
+    assert len(population[0]) < len(packing.best_fit(sizes, range(400), 2048, []))
