@@ -100,3 +100,45 @@ def test_demand_forecast_beats_three_month_mean_on_holdout(spark, sf001):
     model = (scored["forecast_qty"] - scored["actual"]).abs().sum() / total
     naive = (scored["baseline"] - scored["actual"]).abs().sum() / total
     assert model <= naive
+
+
+def test_demand_trees_learn_the_same_from_rows_counted_together(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+    from stockframe.models import demand
+
+    # Made-up rows: three features vary, the others stay at zero.
+    rng = np.random.default_rng(5)
+    varied = ["lag1_band", "mean3_band", "horizon"]
+    rows = [(*map(float, rng.integers(0, 4, 3)), float(rng.integers(0, 9))) for _ in range(3000)]
+    single = spark.createDataFrame([(*r[:3], r[3] + r[0] * r[1]) for r in rows], [*varied, "label"]).select(
+        "*", *[F.lit(0.0).alias(c) for c in demand.FEATURES if c not in varied]
+    )
+    cells = demand.training_cells(single)
+    assert cells.count() == 4**3
+    assert cells.agg(F.sum("weight")).first()[0] == 3000
+
+    assembler = VectorAssembler(inputCols=demand.FEATURES, outputCol="features")
+    trees = GBTRegressor(labelCol="label", maxIter=4, maxDepth=3, seed=11)
+    points = assembler.transform(cells)
+    from_rows = trees.fit(assembler.transform(single)).transform(points)
+    from_cells = trees.setWeightCol("weight").fit(points).transform(points)
+    expected = {r["features"]: r["prediction"] for r in from_rows.collect()}
+    for row in from_cells.collect():
+        assert abs(row["prediction"] - expected[row["features"]]) < 1e-9
+
+
+def test_demand_history_fills_months_without_sales(spark, monkeypatch):
+    import datetime as dt
+
+    from stockframe.models import demand
+
+    # Made-up sales of one SKU, and a product master that lacks it.
+    sold = [("A", " Retail", dt.date(2025, 5, 1), 4.0), ("A", "retail", dt.date(2025, 5, 1), 1.0), ("A", "retail", dt.date(2025, 8, 1), 2.0)]
+    sales = spark.createDataFrame(sold, "sku STRING, channel STRING, month DATE, qty DOUBLE")
+    monkeypatch.setattr(demand, "sales_monthly", lambda *a: sales)
+    monkeypatch.setattr(demand, "read_table", lambda *a: spark.createDataFrame([], "sku STRING, category STRING"))
+    history = demand.pair_history(spark, "", "2025-10-28").orderBy("month").collect()
+    assert [(r["month"].month, r["qty"], r["_observed"]) for r in history] == [
+        (5, 5.0, True), (6, 0.0, False), (7, 0.0, False), (8, 2.0, True), (9, 0.0, False)
+    ]
