@@ -30,7 +30,9 @@ def side_by_side(frames: dict[str, DataFrame]) -> DataFrame:
 
     The datasets are stacked, each with its measure in its own column, and
     summed once. Grouping treats NULL channels as equal, which a chain of outer
-    joins would not, and needs one shuffle instead of five.
+    joins would not, and needs one shuffle instead of five. Hardly any two rows
+    of a dataset share a key, so the rows are dealt out by key before they are
+    summed: summing them first would only hold a second copy of them in memory.
     """
     stacked = []
     for name, df in frames.items():
@@ -40,7 +42,7 @@ def side_by_side(frames: dict[str, DataFrame]) -> DataFrame:
         ]
         stacked.append(ensure_channel(df).select(*DEFAULT_KEYS, *measures))
     rows = reduce(DataFrame.unionByName, stacked)
-    return rows.groupBy(*DEFAULT_KEYS).agg(*[F.sum(column).alias(column) for column in MEASURE_COLUMNS.values()])
+    return rows.repartition(*DEFAULT_KEYS).groupBy(*DEFAULT_KEYS).agg(*[F.sum(column).alias(column) for column in MEASURE_COLUMNS.values()])
 
 
 def inventory_monitor_table(

@@ -164,3 +164,12 @@ def test_file_set_defaults_to_the_current_date_and_names_failures(spark, tmp_pat
     with pytest.raises(DatasetFailed, match="'stock'"):  # it fails only when it runs
         file_sets.load_file_set(spark, {"a": unused, "stock": fails, "z": unused}, output=str(output))
     assert (output / "a").is_dir() and not (output / "z").exists()
+
+
+def test_monitor_table_deals_rows_out_before_summing_them(spark):
+    rows = spark.createDataFrame([("A", dt.date(2025, 5, 1), 2.0)] * 2, "sku STRING, month DATE, qty DOUBLE")
+    table = monitor_table.side_by_side({"purchase": rows, "invent_eom": rows})
+    assert [(r["purchase_qty"], r["on_hand"], r["sales_qty"]) for r in table.collect()] == [(4.0, 4.0, 0.0)]
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    summed, dealt = plan.split("Exchange hashpartitioning", 1)
+    assert "HashAggregate" in summed and "Aggregate" not in dealt
